@@ -30,12 +30,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from the stored result.
 
     Used at stage boundaries where a result feeds several later steps: the
-    rows are written to the session's reliable checkpoint folder (the shared
-    ``spark.checkpoint.dir`` on a cluster), which cuts the lineage, so the
-    plans that follow stay small and a lost executor does not force the
-    stage to be recomputed from the inputs.
+    rows are written as Parquet under the session's checkpoint folder (the
+    shared ``spark.checkpoint.dir`` on a cluster) and read back, which cuts
+    the lineage, so the plans that follow stay small and a lost executor
+    does not force the stage to be recomputed from the inputs.
     """
+    import os
+    import uuid
+
     from trailcover.session import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(ensure_checkpoint_dir(spark), "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
