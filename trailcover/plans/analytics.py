@@ -173,7 +173,8 @@ def route_segment_heat(run: CoverageRun, bin_m: float = 1000.0) -> DataFrame:
                        F.least((F.col("bin_idx") + 1) * bin_m, F.col("total_m")).alias("end_m"))
     s = run.athlete_sections.select(
         "route_id", "athlete_id", "activity_id", F.col("start_m").alias("s0"), F.col("end_m").alias("s1"),
-        F.explode(F.sequence(F.floor(F.col("start_m") / bin_m), F.floor(F.col("end_m") / bin_m))).cast("int").alias("bin_idx"))
+        F.explode(F.sequence(F.floor(F.col("start_m") / bin_m).cast("int"),
+                             F.floor(F.col("end_m") / bin_m).cast("int"))).alias("bin_idx"))
     hits = (s.join(bins, ["route_id", "bin_idx"])
              .where(F.least("s1", "end_m") - F.greatest("s0", "start_m") > 1.0)
              .groupBy("route_id", "bin_idx")

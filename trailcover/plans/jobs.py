@@ -321,10 +321,11 @@ def settle_trackless_pairs(spark, root):
 
 
 def _pending_with_relevance(spark, root):
+    # A pair's relevance and sections do not depend on which other pairs are
+    # in scope, so whole-ledger jobs read them from the shared snapshot stages.
     proc, acts, rts = _t(spark, root, "processing", "activities", "routes")
     pend = proc.where(~F.col("processed")).select("id", "activity_id", "route_id")
-    run = CoverageRun(acts, rts, pairs=pend.select("activity_id", "route_id").distinct())
-    return pend, acts, rts, run
+    return pend, acts, rts, coverage_run(spark, root)
 
 
 def settle_irrelevant_pairs(spark, root):
@@ -361,14 +362,13 @@ def _pair_outcomes(proc: DataFrame, acts: DataFrame, rts: DataFrame, run: Covera
 
 def pair_outcomes(spark, root):
     proc, acts, rts = _t(spark, root, "processing", "activities", "routes")
-    run = CoverageRun(acts, rts, pairs=proc.select("activity_id", "route_id").distinct())
-    return _pair_outcomes(proc, acts, rts, run)
+    return _pair_outcomes(proc, acts, rts, coverage_run(spark, root))
 
 
 def run_summary(spark, root):
     proc, acts, rts, ath = _t(spark, root, "processing", "activities", "routes", "athletes")
     pend = proc.where(~F.col("processed"))
-    run = CoverageRun(acts, rts, ath, pairs=pend.select("activity_id", "route_id").distinct())
+    run = coverage_run(spark, root)
     out = _pair_outcomes(pend, acts, rts, run)
     pieces = run.pieces.join(pend.select("activity_id", "route_id"), ["activity_id", "route_id"])
     n_ath = ath.agg(F.count("*").alias("na"))
