@@ -42,7 +42,7 @@ def dp_keep_indices(x: np.ndarray, y: np.ndarray, tol: float) -> np.ndarray:
             d2 = (px - ax) ** 2 + (py - ay) ** 2
         else:
             t = np.clip(((px - ax) * dx + (py - ay) * dy) / l2, 0.0, 1.0)
-            d2 = (px - (ax + t * dx)) ** 2 + (py - (ay + t * dy)) ** 2
+            d2 = (px - ax - t * dx) ** 2 + (py - ay - t * dy) ** 2
         k = int(np.argmax(d2))
         if d2[k] > tol * tol:
             mid = lo + 1 + k
