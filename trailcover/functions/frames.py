@@ -44,3 +44,17 @@ def materialize(df: DataFrame) -> DataFrame:
     path = os.path.join(ensure_checkpoint_dir(spark), "stages", uuid.uuid4().hex)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` when its scan gives fewer partitions than cores.
+
+    Large inputs arrive in many file splits and are left alone (no extra
+    shuffle); a small table in one file would otherwise put all per-row
+    geometry into a single task.
+    """
+    spark = df.sparkSession
+    target = max(spark.sparkContext.defaultParallelism, 1)
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailcover.functions.frames import explode_computed
+from trailcover.functions.frames import where_computed
 from trailcover.functions.geodesy import spheroid_segment_m
 
 # Coordinates of the input lie on a 1e-5 degree grid; integer coordinates in
@@ -37,12 +37,11 @@ def explode_segments(df: DataFrame, track_col: str, keep: list[str],
     """
     keep_sql = [f"`{c}`" for c in keep]
     t = dedupe_sql(f"`{track_col}`") if dedupe else f"`{track_col}`"
-    df = df.selectExpr(*keep_sql, f"{t} AS _t")
-    segs = ("CASE WHEN size(_t) >= 2 THEN transform(sequence(0, size(_t) - 2), "
-            "i -> struct(i AS seg_idx, _t[i] AS a, _t[i + 1] AS b)) END")
-    return (explode_computed(df, F.expr(segs), "s", keep=[F.col(c) for c in keep])
-            .selectExpr(*keep_sql, "s.seg_idx AS seg_idx", "s.a.lon AS x0", "s.a.lat AS y0",
-                        "s.b.lon AS x1", "s.b.lat AS y1"))
+    df = where_computed(df.selectExpr(*keep_sql, f"{t} AS _t"), F.expr("size(_t) >= 2"))
+    df = df.selectExpr(*keep_sql, "slice(_t, 1, size(_t) - 1) AS a", "slice(_t, 2, size(_t) - 1) AS b")
+    return (df.selectExpr(*keep_sql, "posexplode(arrays_zip(a, b)) AS (seg_idx, s)")
+              .selectExpr(*keep_sql, "seg_idx", "s.a.lon AS x0", "s.a.lat AS y0",
+                          "s.b.lon AS x1", "s.b.lat AS y1"))
 
 
 def track_length_m(track: Column) -> Column:

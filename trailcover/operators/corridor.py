@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from trailcover.functions.frames import explode_computed, materialize, where_computed
 from trailcover.functions.tracks import GRID_UNITS_PER_DEG, dedupe_vertices, explode_segments
-from trailcover.operators.grid import (CELL_DEG, broadcast_if_small, first_shared_cell,
-                                       with_segment_cells)
+from trailcover.operators.grid import (CELL_DEG, boxes_overlap, broadcast_if_small, first_shared_cell,
+                                       with_padded_bbox, with_segment_cells)
 from trailcover.operators.relevance import PAD_MARGIN_M
 
 
@@ -97,16 +97,20 @@ def corridor_candidates(activity_segments: DataFrame, pairs: DataFrame, route_se
     segment that the activity segment meets).
     """
     a = with_segment_cells(activity_segments, "cells", 0.0, cell_deg)
+    a = with_padded_bbox(a, "a", 0.0)
     a = a.join(pairs.select("activity_id", "route_id"), "activity_id")
     a = a.select("activity_id", "route_id", "seg_idx", "x0", "y0", "x1", "y1", "cells",
-                 F.explode_outer("cells").alias("cell"))
+                 "axlo", "axhi", "aylo", "ayhi", F.explode_outer("cells").alias("cell"))
     r = route_segments.where(F.col("len_m") > 0)
     r = with_segment_cells(r, "rcells", radius_m + PAD_MARGIN_M, cell_deg)
+    r = with_padded_bbox(r, "r", radius_m + PAD_MARGIN_M)
     r = r.select("route_id", F.col("x0").alias("rx0"), F.col("y0").alias("ry0"),
                  F.col("x1").alias("rx1"), F.col("y1").alias("ry1"), "kx", "ky", "rcells",
-                 F.explode_outer("rcells").alias("cell"))
-    j = a.join(broadcast_if_small(r), ["route_id", "cell"])
-    j = j.where(F.col("cell") == first_shared_cell("cells", "rcells"))
+                 "rxlo", "rxhi", "rylo", "ryhi", F.explode_outer("rcells").alias("cell"))
+    rb = broadcast_if_small(r)
+    cond = ((a["route_id"] == rb["route_id"]) & (a["cell"] == rb["cell"]) & boxes_overlap("a", "r")
+            & (a["cell"] == F.array_min(F.array_intersect(a["cells"], rb["rcells"]))))
+    j = a.join(rb, cond).drop(rb["route_id"]).drop(rb["cell"])
     j = j.selectExpr("activity_id", "route_id", "seg_idx",
                      "(x0 - rx0) * kx AS px", "(y0 - ry0) * ky AS py",
                      "(x1 - x0) * kx AS dx", "(y1 - y0) * ky AS dy",
@@ -181,7 +185,7 @@ def self_nodes(segments: DataFrame, cell_deg: float = CELL_DEG):
         "greatest(0.0, least(tp0, tp1)) AS qa", "least(1.0, greatest(tp0, tp1)) AS qb",
         "try_divide(cast(d3 as double), cast(d3 - d4 as double)) AS t_p",
         "try_divide(cast(d1 as double), cast(d1 - d2 as double)) AS t_q")
-    j = j.selectExpr("*", "collinear AND ob > oa AS overlap")
+    j = materialize(j.selectExpr("*", "collinear AND ob > oa AS overlap"))
     cand = [
         ("overlap", ["i + oa", "i + ob", "j + qa", "j + qb"]),
         ("collinear AND ob = oa AND NOT (adjacent AND oa = 1.0)", ["i + oa", "j + qa"]),

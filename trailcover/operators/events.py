@@ -21,6 +21,58 @@ ACTIONS = {
 }
 
 
+# Plain SQL (DuckDB JSON functions) restating the classification, used to check it.
+CLASSIFY_WEBHOOK_EVENTS_SQL = """
+WITH t AS (
+  SELECT seq, body FROM webhook_events WHERE coalesce(json_valid(body), false)
+), o AS (
+  SELECT seq, body FROM t WHERE json_type(body) = 'OBJECT'
+), v AS (
+  SELECT seq, body,
+      coalesce(json_type(body, '$.object_type') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(body, '$.aspect_type') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(body, '$.object_id') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
+      AND coalesce(json_type(body, '$.owner_id') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
+      AND coalesce(json_type(body, '$.subscription_id') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
+      AND coalesce(json_type(body, '$.event_time') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
+      AND coalesce(json_type(body, '$.updates') IN ('OBJECT', 'NULL'), true) AS ok
+  FROM o
+), p AS (
+  SELECT e.seq, v.body, coalesce(v.ok, false) AS ok
+  FROM webhook_events e LEFT JOIN v ON v.seq = e.seq
+), f AS (
+  SELECT seq, ok,
+    CASE WHEN ok THEN coalesce(json_extract_string(body, '$.object_type'), '') END AS object_type,
+    CASE WHEN ok THEN coalesce(json_extract_string(body, '$.aspect_type'), '') END AS aspect_type,
+    CASE WHEN ok THEN coalesce(CAST(json_extract(body, '$.object_id') AS BIGINT), 0) END AS object_id,
+    CASE WHEN ok THEN coalesce(CAST(json_extract(body, '$.owner_id') AS BIGINT), 0) END AS owner_id,
+    CASE WHEN ok THEN json_type(body, '$.updates.title') END AS title_t,
+    CASE WHEN ok THEN json_type(body, '$.updates.type') END AS type_t,
+    CASE WHEN ok THEN json_type(body, '$.updates.authorized') END AS auth_t,
+    CASE WHEN ok THEN json_extract_string(body, '$.updates.authorized') END AS auth
+  FROM p
+), k AS (
+  SELECT *, CASE
+      WHEN object_type = 'activity' AND aspect_type = 'create' THEN 'create_activity'
+      WHEN object_type = 'activity' AND aspect_type = 'update' THEN 'update_activity'
+      WHEN object_type = 'activity' AND aspect_type = 'delete' THEN 'delete_activity'
+      WHEN object_type = 'athlete' AND aspect_type = 'update' THEN 'deauthorize_athlete' END AS kind
+  FROM f
+), r AS (
+  SELECT seq, kind, CASE
+      WHEN NOT ok THEN 'malformed'
+      WHEN kind IS NULL THEN 'unsupported'
+      WHEN kind = 'update_activity' AND ((title_t IS NOT NULL AND title_t <> 'VARCHAR')
+                                         OR (type_t IS NOT NULL AND type_t <> 'VARCHAR')) THEN 'bad_update'
+      WHEN kind = 'deauthorize_athlete' AND NOT coalesce(auth_t = 'VARCHAR' AND auth = 'false'
+                                                         AND owner_id = object_id, false) THEN 'bad_deauth'
+    END AS reject_reason
+  FROM k
+)
+SELECT seq, CASE WHEN reject_reason IS NULL THEN kind END AS action, reject_reason FROM r
+"""
+
+
 def vtype(path: str, v: str = "v") -> str:
     """SQL text: the JSON type name of the value at ``path``, NULL when absent."""
     return f"schema_of_variant(variant_get({v}, '{path}', 'variant'))"

@@ -41,7 +41,41 @@ def with_segment_cells(df: DataFrame, out: str, pad_m: float, cell_deg: float =
         cx -> transform(
           sequence(floor(({ya} + least(_csy, 0.0) - {pad_lat!r}) / {cell_deg}), floor(({ya} + greatest(_csy, 0.0) + {pad_lat!r}) / {cell_deg})),
           cy -> cx * {_CX_SCALE} + (cy + {_CY_OFFSET})))))))"""
-    return df.selectExpr(*cols, f"{cells} AS {out}")
+    # Short segments (the usual case) touch at most 2 x 2 cells: their keys
+    # are the four corner cells of the padded box, with no lambda to run.
+    lo_x = f"floor(({x0} + least(_csx * _ck, 0.0) - _cpl) / {cell_deg})"
+    hi_x = f"floor(({x0} + greatest(_csx * _ck, 0.0) + _cpl) / {cell_deg})"
+    lo_y = f"floor((least({y0}, {y1}) - {pad_lat!r}) / {cell_deg})"
+    hi_y = f"floor((greatest({y0}, {y1}) + {pad_lat!r}) / {cell_deg})"
+
+    def key(cx, cy):
+        return f"{cx} * {_CX_SCALE} + ({cy} + {_CY_OFFSET})"
+
+    corners = (f"array_distinct(array({key(lo_x, lo_y)}, {key(lo_x, hi_y)}, "
+               f"{key(hi_x, lo_y)}, {key(hi_x, hi_y)}))")
+    small = f"({hi_x} - {lo_x} <= 1 AND {hi_y} - {lo_y} <= 1)"
+    return df.selectExpr(*cols, f"CASE WHEN {small} THEN {corners} ELSE {cells} END AS {out}")
+
+
+def with_padded_bbox(df: DataFrame, prefix: str, pad_m: float,
+                     x0: str = "x0", y0: str = "y0", x1: str = "x1", y1: str = "y1") -> DataFrame:
+    """Add ``{prefix}xlo``, ``xhi``, ``ylo``, ``yhi``: the segment's box padded by ``pad_m`` metres.
+
+    Comparing two boxes is far cheaper than the exact geometry, so grid
+    joins test box overlap first and compute exact distances only for
+    pairs that pass.
+    """
+    pad_lat = pad_m / MIN_M_PER_DEG_LAT
+    pad_lon = (f"{pad_m!r} / ({MAX_M_PER_DEG_LON_EQ} * cos(radians(least(89.0, "
+               f"greatest(abs({y0}), abs({y1})) + {pad_lat!r}))))")
+    return df.selectExpr(
+        "*", f"least({x0}, {x1}) - {pad_lon} AS {prefix}xlo", f"greatest({x0}, {x1}) + {pad_lon} AS {prefix}xhi",
+        f"least({y0}, {y1}) - {pad_lat!r} AS {prefix}ylo", f"greatest({y0}, {y1}) + {pad_lat!r} AS {prefix}yhi")
+
+
+def boxes_overlap(a: str, b: str) -> Column:
+    """Join condition: boxes with column prefixes ``a`` and ``b`` overlap."""
+    return F.expr(f"{a}xlo <= {b}xhi AND {b}xlo <= {a}xhi AND {a}ylo <= {b}yhi AND {b}ylo <= {a}yhi")
 
 
 def point_cells(x: str, y: str, pad_deg: str, cell_deg: float = CELL_DEG) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from trailcover.functions.geodesy import with_sphere_segment_distance
 from trailcover.functions.simplify import simplify_col
 from trailcover.functions.tracks import explode_segments
-from trailcover.operators.grid import (CELL_DEG, broadcast_if_small, first_shared_cell,
-                                       with_segment_cells)
+from trailcover.operators.grid import (CELL_DEG, boxes_overlap, broadcast_if_small,
+                                       with_padded_bbox, with_segment_cells)
 
 # Extra padding of search boxes, in metres, to absorb the difference between
 # straight lines in degrees and great-circle arcs.
@@ -31,15 +31,20 @@ def pair_min_distance(activity_lines: DataFrame, route_lines: DataFrame, within_
     ``within_m`` metres; farther pairs have no row.
     """
     a = explode_segments(activity_lines, "track", ["activity_id"])
-    a = with_segment_cells(a, "cells", 0.0, cell_deg)
+    a = with_padded_bbox(with_segment_cells(a, "cells", 0.0, cell_deg), "a", 0.0)
     r = explode_segments(route_lines, "track", ["route_id"])
     r = with_segment_cells(r, "rcells", within_m + PAD_MARGIN_M, cell_deg)
+    r = with_padded_bbox(r, "r", within_m + PAD_MARGIN_M)
     r = r.select("route_id", F.col("x0").alias("rx0"), F.col("y0").alias("ry0"),
                  F.col("x1").alias("rx1"), F.col("y1").alias("ry1"), "rcells",
-                 F.explode_outer("rcells").alias("cell"))
-    a = a.select("activity_id", "x0", "y0", "x1", "y1", "cells", F.explode_outer("cells").alias("cell"))
-    j = a.join(broadcast_if_small(r), "cell")
-    j = j.where(F.col("cell") == first_shared_cell("cells", "rcells"))
+                 "rxlo", "rxhi", "rylo", "ryhi", F.explode_outer("rcells").alias("rcell"))
+    a = a.select("activity_id", "x0", "y0", "x1", "y1", "cells", "axlo", "axhi", "aylo", "ayhi",
+                 F.explode_outer("cells").alias("cell"))
+    rb = broadcast_if_small(r)
+    # Cheap box test first, then keep each segment pair in one shared cell.
+    cond = ((a["cell"] == rb["rcell"]) & boxes_overlap("a", "r")
+            & (a["cell"] == F.array_min(F.array_intersect(a["cells"], rb["rcells"]))))
+    j = a.join(rb, cond)
     j = j.select("activity_id", "route_id", "x0", "y0", "x1", "y1", "rx0", "ry0", "rx1", "ry1")
     j = with_sphere_segment_distance(j, "d", ("x0", "y0", "x1", "y1"), ("rx0", "ry0", "rx1", "ry1"))
     # Aggregate first and filter the minimum, so the distance expression is

@@ -13,6 +13,24 @@ from pyspark.sql import functions as F
 from trailcover.functions.geodesy import metre_scales, spheroid_segment_m
 
 
+# Plain SQL (DuckDB) restating route_lengths with the same segment formula.
+ROUTE_LENGTHS_SQL = """
+WITH s AS (
+  SELECT id AS route_id, len(track) AS n_points, track[i] AS a, track[i + 1] AS b
+  FROM routes, range(1, len(track)) t(i)
+), m AS (
+  SELECT route_id, n_points, a, b, radians((a.lat + b.lat) / 2) AS phi,
+         sqrt(1 - 0.0066943799901413165 * sin(radians((a.lat + b.lat) / 2)) ^ 2) AS w
+  FROM s
+)
+SELECT route_id, any_value(n_points)::INTEGER AS n_points,
+       sum(sqrt((6378137.0 * (1 - 0.0066943799901413165) / w ^ 3 * radians(b.lat - a.lat)) ^ 2
+              + (6378137.0 / w * cos(phi) * radians(b.lon - a.lon)) ^ 2)) AS length_m,
+       sum(sqrt((b.lon - a.lon) ^ 2 + (b.lat - a.lat) ^ 2)) AS length_deg
+FROM m GROUP BY route_id
+"""
+
+
 def route_vertices(routes: DataFrame) -> DataFrame:
     """One row per route vertex with cumulative metres, degrees and fraction.
 

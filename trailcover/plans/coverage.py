@@ -22,7 +22,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailcover.functions.frames import materialize
+from trailcover.functions.frames import materialize, spread
 from trailcover.operators import corridor, coverage, relevance, routes as routes_op, sections
 
 RADIUS_M = 200.0
@@ -45,6 +45,10 @@ class CoverageRun:
     radius_m: float = RADIUS_M
     tolerance_deg: float = TOLERANCE_DEG
 
+    def __post_init__(self):
+        # Per-track geometry is the heavy work; make sure it is spread over tasks.
+        self.activities = spread(self.activities, "id")
+
     @cached_property
     def route_segments(self) -> DataFrame:
         return materialize(routes_op.route_segments(self.routes))
