@@ -27,7 +27,7 @@ def _norm(rows):
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_root, name, folder):
-    root = os.path.join(os.path.dirname(os.path.join(data_root, "sf0.001")), folder)
+    root = os.path.join(data_root, folder)
     if not os.path.isdir(root):
         pytest.skip(f"{root} missing")
     fn, sql = CASES[name]

@@ -23,10 +23,6 @@ def dedupe_vertices(track: Column) -> Column:
     return F.filter(track, lambda p, i: (i == 0) | (p != F.get(track, i - 1)))
 
 
-def n_distinct_points(track: Column) -> Column:
-    return F.size(F.array_distinct(track))
-
-
 def explode_segments(df: DataFrame, track_col: str, keep: list[str],
                      dedupe: bool = True) -> DataFrame:
     """One row per segment of each track: ``keep`` + seg_idx, x0, y0, x1, y1.
@@ -74,5 +70,3 @@ def track_length_deg(track: Column) -> Column:
         ).otherwise(F.lit(0.0)))
 
 
-def point(lon: Column, lat: Column) -> Column:
-    return F.struct(lon.cast("double").alias("lon"), lat.cast("double").alias("lat"))

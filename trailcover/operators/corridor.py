@@ -23,7 +23,6 @@ from trailcover.operators.grid import (CELL_DEG, boxes_overlap, broadcast_if_sma
 from trailcover.operators.relevance import PAD_MARGIN_M
 
 
-
 def _disc_sql(cx: str, cy: str, r: str) -> tuple[str, str]:
     """SQL text of the t-interval where |P0 + t d - C| <= r, clipped to [0, 1]."""
     a = "(dx * dx + dy * dy)"

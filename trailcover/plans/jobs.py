@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trailcover import schemas
 from trailcover.functions.frames import materialize
 from trailcover.functions.simplify import simplify_col
-from trailcover.functions.tracks import track_length_deg, track_length_m
+from trailcover.functions.tracks import track_length_m
 from trailcover.operators import changes, docs, events, ledger, relevance, routes as routes_op
 from trailcover.plans import analytics
 from trailcover.plans.coverage import CoverageRun
