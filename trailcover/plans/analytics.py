@@ -95,14 +95,26 @@ def first_cover(run: CoverageRun) -> DataFrame:
     """
     acts = run.activities.select(F.col("id").alias("activity_id"), "start_date")
     secs = run.athlete_sections.join(acts, "activity_id")
-    pts = secs.select("athlete_id", "route_id", F.col("start_frac").alias("f"), F.col("start_m").alias("m")) \
-              .unionByName(secs.select("athlete_id", "route_id", F.col("end_frac").alias("f"), F.col("end_m").alias("m"))) \
-              .groupBy("athlete_id", "route_id", "f").agg(F.min("m").alias("m"))
-    w = Window.partitionBy("athlete_id", "route_id").orderBy("f")
-    elem = (pts.select("athlete_id", "route_id", F.col("f").alias("lo"), F.col("m").alias("lo_m"),
-                       F.lead("f").over(w).alias("hi"), F.lead("m").over(w).alias("hi_m"))
-               .where(F.col("hi").isNotNull()))
     nb = 1024
+    keys = ["athlete_id", "route_id"]
+    pts = secs.select(*keys, F.col("start_frac").alias("f"), F.col("start_m").alias("m")) \
+              .unionByName(secs.select(*keys, F.col("end_frac").alias("f"), F.col("end_m").alias("m"))) \
+              .groupBy(*keys, "f").agg(F.min("m").alias("m")) \
+              .withColumn("fbin", F.floor(F.col("f") * nb))
+    # Consecutive breakpoints are paired within each fraction bin, so a very
+    # active athlete's key is sorted in up to nb pieces; the last point of a
+    # bin is paired with the first point of the next non-empty bin through a
+    # per-key window over at most nb bin rows.
+    w_in = Window.partitionBy(*keys, "fbin").orderBy("f")
+    within = pts.select(*keys, "fbin", F.col("f").alias("lo"), F.col("m").alias("lo_m"),
+                        F.lead("f").over(w_in).alias("hi"), F.lead("m").over(w_in).alias("hi_m"))
+    firsts = pts.groupBy(*keys, "fbin").agg(F.min(F.struct("f", "m")).alias("first"))
+    w_bins = Window.partitionBy(*keys).orderBy("fbin")
+    nxt = firsts.select(*keys, "fbin", F.lead("first").over(w_bins).alias("next"))
+    elem = (within.join(nxt, keys + ["fbin"], "left")
+                  .select(*keys, "lo", "lo_m", F.coalesce("hi", F.col("next.f")).alias("hi"),
+                          F.coalesce("hi_m", F.col("next.m")).alias("hi_m"))
+                  .where(F.col("hi").isNotNull()))
     elem_b = elem.withColumn("bin", F.floor(F.col("lo") * nb))
     secs_b = secs.select("athlete_id", "route_id", "activity_id", "start_date", "start_frac", "end_frac",
                          F.explode(F.sequence(F.floor(F.col("start_frac") * nb), F.floor(F.col("end_frac") * nb))).alias("bin"))
