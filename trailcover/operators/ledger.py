@@ -115,6 +115,7 @@ def stamp_claimed(ledger: DataFrame, claimed: DataFrame, as_of) -> DataFrame:
 def stalled_pairs(ledger: DataFrame, as_of=None, timeout_s: int = 3600) -> DataFrame:
     """Claimed but unfinished pairs started at or before as_of - timeout."""
     if as_of is None:
+        # A single-row aggregate, so broadcasting it is bounded.
         ref = ledger.agg(F.max("created_at").alias("_as_of"))
         base = ledger.crossJoin(F.broadcast(ref))
     else:
@@ -167,7 +168,7 @@ def ledger_integrity(ledger: DataFrame, activities: DataFrame, routes: DataFrame
     orphan_r = ledger.join(rids, "route_id", "left_anti").agg(F.count("*").alias("n"))
     dup = (ledger.groupBy("activity_id", "route_id").count()
                  .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n")))
-    missing = (acts.crossJoin(F.broadcast(rids))
+    missing = (acts.crossJoin(rids)
                    .join(ledger.select("activity_id", "route_id"), ["activity_id", "route_id"], "left_anti")
                    .agg(F.count("*").alias("n")))
     states = ledger.agg(
