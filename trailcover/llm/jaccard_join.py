@@ -13,8 +13,9 @@ connect, without listing all pairs of a group.
    have too many pairs; they scan the inverted lists of single shingles.  The
    boundary is the size at which the rows of both together are fewest.
 4. Where sets meet, all are compared with one of them, the hub.  Those found
-   connected need no more comparing.  When few enough are left, all remaining
-   pairs that are not connected yet are compared.  Every comparison is exact.
+   connected need no more comparing.  Once this connects few more, all remaining
+   pairs that are not connected yet are compared, each in the first list that
+   both are in.  Every comparison is exact.
 
 Words are maximal runs of characters other than ASCII white space, after
 lower-casing A-Z.  A text with fewer words than a shingle has its whole
@@ -34,8 +35,12 @@ from trailcover.llm.components import connected_components
 from trailcover.llm.key_filter import broadcast_filter
 from trailcover.llm.words import NOT_SPACE, mix, read_words, shingle_sets, text_slices
 
-# All remaining pairs are compared once they are at most this many times the rows of the lists.
-PAIRS_PER_ROW = 2
+# What it costs to list one pair of shingles, in scanned list entries.
+PAIR_COST = 16
+# Comparing with hubs goes on while a round leaves at most this share of the pairs.
+WORTHWHILE = 0.8
+# So many of a set's rarest shingles are looked at to see whether two sets have met before.
+MET_KEYS = 32
 
 
 def most_missing(n, threshold: int):
@@ -125,7 +130,7 @@ def size_boundary(sets: DataFrame) -> int:
     scanned = F.aggregate(F.slice("keys", F.lit(1), single), F.lit(0).cast("double"), lambda total, k: total + k["sets"])
     # Sizes are grouped in steps of an eighth of a doubling.
     step = F.floor(F.log2("n") * 8).cast("int")
-    rows = sets.groupBy(step.alias("step")).agg(F.max("n"), F.sum(single.cast("double") * (single + 1) / 2), F.sum(scanned)).collect()
+    rows = sets.groupBy(step.alias("step")).agg(F.max("n"), F.sum(single.cast("double") * (single + 1) / 2 * PAIR_COST), F.sum(scanned)).collect()
     rows = sorted(rows)
     costs = [sum(r[2] for r in rows[:i]) + sum(r[3] for r in rows[i:]) for i in range(len(rows) + 1)]
     best = costs.index(min(costs))
@@ -133,18 +138,23 @@ def size_boundary(sets: DataFrame) -> int:
 
 
 def meeting_lists(sets: DataFrame, boundary: int, threshold: int) -> DataFrame:
-    """(list, node, n): the lists in which linked sets are sure to meet."""
+    """(list, node, n, met): the lists in which linked sets are sure to meet.
+
+    ``met`` are shingles that come before those of the list; two sets that share
+    one of them have met in an earlier list.
+    """
     single = F.size("keys") - F.col("needed") + 1
-    key = lambda k: k["key"]
-    lists = F.transform(F.slice("keys", F.lit(1), single), key)
-    rarest = F.slice("keys", F.lit(1), single + 1)
-    pairs = F.flatten(F.transform(rarest, lambda a, i: F.transform(
-        F.slice(rarest, i + 2, F.size(rarest)), lambda b: F.xxhash64(a["key"], b["key"]))))
-    none = F.array().cast("array<bigint>")
+    keys = F.transform(F.slice("keys", F.lit(1), single + 1), lambda k: k["key"])
+    first = lambda n: F.slice(keys, F.lit(1), F.least(n, F.lit(MET_KEYS)))
+    lists = F.transform(F.slice(keys, F.lit(1), single), lambda k, i: F.struct(k.alias("list"), first(i).alias("met")))
+    pairs = F.flatten(F.transform(keys, lambda a, i: F.transform(
+        F.slice(keys, i + 2, F.size(keys)), lambda b, j: F.struct(
+            F.xxhash64(a, b).alias("list"), F.array_remove(first(i + j + 1), a).alias("met")))))
+    none = F.array().cast("array<struct<list:bigint,met:array<bigint>>>")
     # Small sets near the boundary may have partners beyond it.
     both = F.concat(F.when(F.col("n") <= boundary, pairs).otherwise(none),
                     F.when(F.col("n") * 100 > boundary * threshold, lists).otherwise(none))
-    return sets.select(F.explode(both).alias("list"), "node", "n")
+    return sets.select(F.explode(both).alias("at"), "node", "n").select("at.list", "node", "n", "at.met")
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -170,32 +180,37 @@ def _pairs_left(lists: DataFrame) -> float:
     return left.agg(F.sum("pairs")).first()[0] or 0.0
 
 
+def hub_pairs(lists: DataFrame, turn: int) -> DataFrame:
+    """Every set of a list that is not all connected yet, paired with one of the list's sets."""
+    # The hub is the set with the smallest id after flipping bits that differ each turn.
+    flip = F.xxhash64(F.lit(turn))
+    hubs = materialize(lists.groupBy("list").agg(F.min("name").alias("x"), F.max("name").alias("y"),
+                                                 F.min(F.col("node").bitwiseXOR(flip)).alias("hub"))
+                       .where("x != y").select("list", F.col("hub").bitwiseXOR(flip).alias("b")))
+    return lists.join(hubs, "list").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+
+
+def remaining_pairs(lists: DataFrame, threshold: int) -> DataFrame:
+    """All pairs of sets that share a list, are not connected yet and are not too different in size."""
+    other = lists.select("list", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "name", "met")))
+    return (lists.join(other, "list").where("name < name_b")
+            .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * threshold)
+            .where(~F.arrays_overlap("met", "met_b"))
+            .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def link_sets(lists: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Links (a, b) that connect all nodes which any links connect."""
     lists = materialize(lists.withColumn("name", F.col("node")))
-    rows, links, turn = lists.count(), None, 0
-    near = lambda a, b: (F.least(a, b) * 100 >= F.greatest(a, b) * threshold)
-    while rows:
-        # Lists whose sets are all connected are done.
-        open_lists = lists.groupBy("list").agg(F.min("name").alias("x"), F.max("name").alias("y"),
-                                               F.min(F.col("node").bitwiseXOR(F.xxhash64(F.lit(turn)))).alias("hub")).where("x != y")
-        last = _pairs_left(lists) <= PAIRS_PER_ROW * rows
-        if last:
-            other = lists.select("list", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "name")))
-            pairs = lists.join(other, "list").where("name < name_b").where(near(F.col("n"), F.col("n_b"))).select(
-                F.col("node").alias("a"), F.col("node_b").alias("b"))
-        else:
-            hubs = materialize(open_lists.select("list", F.col("hub").bitwiseXOR(F.xxhash64(F.lit(turn))).alias("b")))
-            pairs = lists.join(hubs, "list").where("node != b").select(F.col("node").alias("a"), "b")
-        found = materialize(linked_pairs(pairs.distinct(), sets, threshold))
+    links, left, turn = None, _pairs_left(lists), 0
+    while True:
+        found = materialize(linked_pairs(hub_pairs(lists, turn), sets, threshold))
         links = found if links is None else links.union(found)
-        if last:
-            break
-        names = connected_components(links)
-        lists = materialize(lists.drop("name").join(names.select("node", F.col("component").alias("name")), "node", "left")
-                            .withColumn("name", F.coalesce("name", "node")))
-        turn += 1
-    return links if links is not None else lists.select(F.col("node").alias("a"), F.col("node").alias("b"))
+        names = connected_components(links).select("node", F.col("component").alias("name"))
+        lists = materialize(lists.drop("name").join(names, "node", "left").withColumn("name", F.coalesce("name", "node")))
+        before, left, turn = left, _pairs_left(lists), turn + 1
+        if left > WORTHWHILE * before or not left:
+            return links.union(materialize(linked_pairs(remaining_pairs(lists, threshold), sets, threshold)))
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = 4, threshold: int = 85) -> DataFrame:
