@@ -15,7 +15,8 @@ connect, without listing all pairs of a group.
 4. Where sets meet, all are compared with one of them, the hub.  Those found
    connected need no more comparing.  Once this connects few more, all remaining
    pairs that are not connected yet are compared, each in the first list that
-   both are in.  Every comparison is exact.
+   both are in.  Short sketches rule out most of these: they never understate
+   how alike two sets are.  Every other comparison is exact.
 
 Words are maximal runs of characters other than ASCII white space, after
 lower-casing A-Z.  A text with fewer words than a shingle has its whole
@@ -39,8 +40,12 @@ from trailcover.llm.words import NOT_SPACE, mix, read_words, shingle_sets, text_
 PAIR_COST = 16
 # Comparing with hubs goes on while a round leaves at most this share of the pairs.
 WORTHWHILE = 0.8
+HUBS = 4
 # So many of a set's rarest shingles are looked at to see whether two sets have met before.
 MET_KEYS = 32
+# A sketch has one bit for each of so many remainders of the shingle hashes: whether their number is odd.
+SKETCH_BITS = 1024
+SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 
 
 def most_missing(n, threshold: int):
@@ -138,23 +143,21 @@ def size_boundary(sets: DataFrame) -> int:
 
 
 def meeting_lists(sets: DataFrame, boundary: int, threshold: int) -> DataFrame:
-    """(list, node, n, met): the lists in which linked sets are sure to meet.
+    """(list, node, n, i, j): the lists in which linked sets are sure to meet.
 
-    ``met`` are shingles that come before those of the list; two sets that share
-    one of them have met in an earlier list.
+    ``i`` and ``j`` are the places of the list's shingles among those of the set.
     """
     single = F.size("keys") - F.col("needed") + 1
     keys = F.transform(F.slice("keys", F.lit(1), single + 1), lambda k: k["key"])
-    first = lambda n: F.slice(keys, F.lit(1), F.least(n, F.lit(MET_KEYS)))
-    lists = F.transform(F.slice(keys, F.lit(1), single), lambda k, i: F.struct(k.alias("list"), first(i).alias("met")))
+    at = lambda key, i, j: F.struct(key.alias("list"), i.cast("int").alias("i"), j.cast("int").alias("j"))
+    lists = F.transform(F.slice(keys, F.lit(1), single), lambda k, i: at(k, i, i))
     pairs = F.flatten(F.transform(keys, lambda a, i: F.transform(
-        F.slice(keys, i + 2, F.size(keys)), lambda b, j: F.struct(
-            F.xxhash64(a, b).alias("list"), F.array_remove(first(i + j + 1), a).alias("met")))))
-    none = F.array().cast("array<struct<list:bigint,met:array<bigint>>>")
+        F.slice(keys, i + 2, F.size(keys)), lambda b, j: at(F.xxhash64(a, b), i, i + j + 1))))
+    none = F.array().cast("array<struct<list:bigint,i:int,j:int>>")
     # Small sets near the boundary may have partners beyond it.
     both = F.concat(F.when(F.col("n") <= boundary, pairs).otherwise(none),
                     F.when(F.col("n") * 100 > boundary * threshold, lists).otherwise(none))
-    return sets.select(F.explode(both).alias("at"), "node", "n").select("at.list", "node", "n", "at.met")
+    return sets.repartition("node").select(F.explode(both).alias("at"), "node", "n").select("at.*", "node", "n")
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -181,25 +184,34 @@ def _pairs_left(lists: DataFrame) -> float:
 
 
 def hub_pairs(lists: DataFrame, turn: int) -> DataFrame:
-    """Every set of a list that is not all connected yet, paired with one of the list's sets."""
-    # The hub is the set with the smallest id after flipping bits that differ each turn.
-    flip = F.xxhash64(F.lit(turn))
-    hubs = materialize(lists.groupBy("list").agg(F.min("name").alias("x"), F.max("name").alias("y"),
-                                                 F.min(F.col("node").bitwiseXOR(flip)).alias("hub"))
-                       .where("x != y").select("list", F.col("hub").bitwiseXOR(flip).alias("b")))
+    """Every set of a list that is not all connected yet, paired with a few of the list's sets."""
+    # A hub is the set with the smallest id after flipping some bits, others for each hub and turn.
+    flips = [F.xxhash64(F.lit(turn * HUBS + h)) for h in range(HUBS)]
+    hubs = F.array(*(F.min(F.col("node").bitwiseXOR(f)).bitwiseXOR(f) for f in flips))
+    hubs = materialize(lists.groupBy("list").agg(F.min("name").alias("x"), F.max("name").alias("y"), hubs.alias("hubs"))
+                       .where("x != y").select("list", F.explode(F.array_distinct("hubs")).alias("b")))
     return lists.join(hubs, "list").where("node != b").select(F.col("node").alias("a"), "b").distinct()
 
 
-def remaining_pairs(lists: DataFrame, threshold: int) -> DataFrame:
-    """All pairs of sets that share a list, are not connected yet and are not too different in size."""
-    other = lists.select("list", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "name", "met")))
-    return (lists.join(other, "list").where("name < name_b")
+def remaining_pairs(lists: DataFrame, sketches: DataFrame, threshold: int) -> DataFrame:
+    """The pairs of sets that share a list, are not connected yet and may be alike enough.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    open_lists = lists.groupBy("list").agg(F.min("name").alias("x"), F.max("name").alias("y")).where("x != y").select("list")
+    # Shingles that come before those of the list; two sets that share one have met in an earlier list.
+    met = F.filter("first", lambda _, k: (k < F.col("j")) & (k != F.col("i")))
+    rows = materialize(lists.join(open_lists, "list").join(sketches, "node").select("list", "node", "n", "name", met.alias("met"), *SKETCH))
+    other = rows.select("list", *(F.col(c).alias(f"{c}_b") for c in rows.columns if c != "list"))
+    differ = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+    return (rows.join(other, "list").where("name < name_b")
             .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * threshold)
+            .where(differ * (100 + threshold) <= (F.col("n") + F.col("n_b")) * (100 - threshold))
             .where(~F.arrays_overlap("met", "met_b"))
             .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
-def link_sets(lists: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+def link_sets(lists: DataFrame, sets: DataFrame, sketches: DataFrame, threshold: int) -> DataFrame:
     """Links (a, b) that connect all nodes which any links connect."""
     lists = materialize(lists.withColumn("name", F.col("node")))
     links, left, turn = None, _pairs_left(lists), 0
@@ -210,7 +222,13 @@ def link_sets(lists: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
         lists = materialize(lists.drop("name").join(names, "node", "left").withColumn("name", F.coalesce("name", "node")))
         before, left, turn = left, _pairs_left(lists), turn + 1
         if left > WORTHWHILE * before or not left:
-            return links.union(materialize(linked_pairs(remaining_pairs(lists, threshold), sets, threshold)))
+            return links.union(materialize(linked_pairs(remaining_pairs(lists, sketches, threshold), sets, threshold)))
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Which remainders of the hashes occur an odd number of times, as bits of 64-bit numbers."""
+    odd = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.intp), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = 4, threshold: int = 85) -> DataFrame:
@@ -229,10 +247,15 @@ def near_duplicate_groups(documents: DataFrame, size: int = 4, threshold: int =
 
     def pack(ids, nodes, sets):
         keep = np.flatnonzero(wanted.value.may_hold(nodes.view(np.uint64)))
-        yield {"node": pa.array(nodes[keep]), "shingles": pa.array([sets[i].tobytes() for i in keep], pa.binary())}
-
-    sets = materialize(text_sets(documents, pack, "node long, shingles binary", size).dropDuplicates(["node"]))
-    links = link_sets(meeting_lists(candidates, size_boundary(candidates), threshold), sets, threshold)
+        bits = np.array([sketch(sets[i]) for i in keep], np.int64).reshape(-1, len(SKETCH))
+        yield {"node": pa.array(nodes[keep]), "shingles": pa.array([sets[i].tobytes() for i in keep], pa.binary())} | {
+            name: pa.array(column) for name, column in zip(SKETCH, bits.T)}
+
+    schema = "node long, shingles binary, " + ", ".join(f"{c} long" for c in SKETCH)
+    sets = materialize(text_sets(documents, pack, schema, size).dropDuplicates(["node"]))
+    first = candidates.select("node", F.transform(F.slice("keys", 1, MET_KEYS), lambda k: k["key"]).alias("first"))
+    sketches = sets.select("node", *SKETCH).join(first, "node")
+    links = link_sets(meeting_lists(candidates, size_boundary(candidates), threshold), sets, sketches, threshold)
     names = connected_components(links)
     # Equal sets are one node; a group's name is the smallest document of all its nodes.
     nodes = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first")).join(names, "node", "left")
