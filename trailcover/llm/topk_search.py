@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
 SCALE = 1024
+MOST_TASKS = 100_000
 
 
 def term_weights(vectors: DataFrame, id_column: str, vector_column: str, scale: int = SCALE) -> DataFrame:
@@ -76,8 +77,10 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: st
     blocks, parts = math.ceil(n[0] / BLOCK_ROWS) or 1, math.ceil(n[1] / QUERY_ROWS) or 1
     deal = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    left = candidates.select("*", deal(blocks).alias("block"), every(parts).alias("part")).groupBy("block", "part")
-    right = queries.select("*", deal(parts).alias("part"), every(blocks).alias("block")).groupBy("block", "part")
+    # Few bytes are much work here, so the partitions are not left to their size.
+    spread = lambda rows: rows.repartition(min(blocks * parts, MOST_TASKS), "block", "part").groupBy("block", "part")
+    left = spread(candidates.select("*", deal(blocks).alias("block"), every(parts).alias("part")))
+    right = spread(queries.select("*", deal(parts).alias("part"), every(blocks).alias("block")))
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         out = {"query_id": [], "query": [], "vec_id": [], "score": []}

@@ -220,6 +220,11 @@ def read_archives(paths: DataFrame, folder: str) -> DataFrame:
 
 def store_and_read(pages: DataFrame, folder: str, least_revisit: int = 0) -> DataFrame:
     """Write pages to archives in ``folder``, normalise these, and read all records back."""
-    written = materialize(write_archives(pages, f"{folder}/whole", least_revisit).repartition("path"))
-    members = materialize(normalise_archives(written, f"{folder}/members").repartition("path"))
+    written = one_task_each(materialize(write_archives(pages, f"{folder}/whole", least_revisit)))
+    members = one_task_each(materialize(normalise_archives(written, f"{folder}/members")))
     return read_archives(members, folder)
+
+
+def one_task_each(paths: DataFrame) -> DataFrame:
+    """Listed files dealt over as many partitions as there are files."""
+    return paths.repartition(max(paths.count(), 1), "path")
