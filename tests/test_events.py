@@ -12,6 +12,11 @@ BODIES = [
     (1, '{"object_type":"activity","object_id":11,"aspect_type":"create","owner_id":1,"updates":{}}', "create_activity", None),
     (2, '{"object_type":"activity","object_id":11,"aspect_type":"update","owner_id":1,"updates":{"title":"t"}}', "update_activity", None),
     (3, '{"object_type":"activity","object_id":11,"aspect_type":"update","owner_id":1,"updates":{"title":5,"type":"Ride"}}', None, "bad_update"),
+    (101, '{"object_type":"activity","object_id":11,"aspect_type":"delete","owner_id":1} xyz', None, "malformed"),
+    (102, '{"object_type":"activity","object_id":11,"aspect_type":"delete","owner_id":1} {}', None, "malformed"),
+    (103, '{"object_type":"activity","object_id":11,"aspect_type":"delete","owner_id":1}] {}', None, "malformed"),
+    (104, '{"object_type":"activity","object_id":11,"aspect_type":"delete","owner_id":null}', None, "malformed"),
+    (105, ' {"object_type":"activity","object_id":11,"aspect_type":"delete","owner_id":1,"updates":null} ', "delete_activity", None),
     (4, '{"object_type":"activity","object_id":11,"aspect_type":"update","owner_id":1,"updates":{"title":null}}', None, "bad_update"),
     (5, '{"object_type":"activity","object_id":11,"aspect_type":"update","owner_id":1,"updates":{"private":"yes"}}', "update_activity", None),
     (6, '{"object_type":"athlete","object_id":1,"aspect_type":"update","owner_id":1,"updates":{"authorized":"false"}}', "deauthorize_athlete", None),

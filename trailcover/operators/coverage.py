@@ -57,11 +57,51 @@ def repeated_edges(route_segments: DataFrame) -> DataFrame:
     b = F.struct(F.col("x1").alias("x"), F.col("y1").alias("y"))
     e = route_segments.where(F.col("len_m") > 0).select(
         "route_id", "seg_idx", F.struct(F.least(a, b).alias("p"), F.greatest(a, b).alias("q")).alias("edge"),
-        (a > b).alias("flipped"), "frac0", "frac1", "len_m")
+        (a > b).alias("flipped"), "frac0", "frac1", "len_m", "cum_m0")
     w = Window.partitionBy("route_id", "edge")
     return e.withColumn("_n", F.count("*").over(w)).where(F.col("_n") > 1).drop("_n")
 
 
+def ground_once(sections: DataFrame, route_segments: DataFrame) -> DataFrame:
+    """Sections with repeated ground moved to where the route first runs over it.
+
+    A route may run over an edge more than once.  The part of a section on a
+    later pass is moved to the first pass, so that the same ground always has
+    the same position; the rest stays.  One section may become several.
+    """
+    w = Window.partitionBy("route_id", "edge").orderBy("frac0")
+    first = lambda c: F.first(c).over(w)
+    passes = repeated_edges(route_segments).select(
+        "route_id", "frac0", "frac1", F.col("cum_m0").alias("m0"), (F.col("cum_m0") + F.col("len_m")).alias("m1"), "len_m",
+        first("frac0").alias("to0"), first("frac1").alias("to1"), first("cum_m0").alias("to_m"),
+        (F.col("flipped") != first("flipped")).alias("turned"), F.row_number().over(w).alias("n")).where("n > 1").drop("n")
+    later = passes.groupBy("route_id").agg(F.sort_array(F.collect_list(F.struct(
+        "frac0", "frac1", "m0", "m1", "len_m", "to0", "to1", "to_m", "turned"))).alias("_later"))
+    rows = sections.join(broadcast_if_small(later), "route_id", "left")
+    part = lambda a, b, am, bm: F.struct(a.alias("start_frac"), b.alias("end_frac"), am.alias("start_m"), bm.alias("end_m"))
+    s, e, sm, em = (F.col(c) for c in ("start_frac", "end_frac", "start_m", "end_m"))
+    met = F.filter("_later", lambda p: (p["frac0"] < e) & (p["frac1"] > s))
+
+    def moved(p):
+        u0 = (F.greatest(s, p["frac0"]) - p["frac0"]) / (p["frac1"] - p["frac0"])
+        u1 = (F.least(e, p["frac1"]) - p["frac0"]) / (p["frac1"] - p["frac0"])
+        a, b = F.when(p["turned"], 1 - u1).otherwise(u0), F.when(p["turned"], 1 - u0).otherwise(u1)
+        width = p["to1"] - p["to0"]
+        return part(p["to0"] + a * width, p["to0"] + b * width, p["to_m"] + a * p["len_m"], p["to_m"] + b * p["len_m"])
+
+    # What lies before, between and after the repeated edges.
+    at = lambda f, m: F.struct(f.alias("f"), m.alias("m"))
+    starts = F.concat(F.array(at(s, sm)), F.transform("_met", lambda p: at(p["frac1"], p["m1"])))
+    ends = F.concat(F.transform("_met", lambda p: at(p["frac0"], p["m0"])), F.array(at(e, em)))
+    rest = F.filter(F.zip_with(starts, ends, lambda a, b: part(a["f"], b["f"], a["m"], b["m"])),
+                    lambda x: x["end_frac"] > x["start_frac"])
+    rows = rows.withColumn("_met", F.coalesce(met, F.expr("slice(_later, 1, 0)")))
+    whole = F.array(part(s, e, sm, em))
+    parts = F.when(F.coalesce(F.size("_met"), F.lit(0)) <= 0, whole).otherwise(F.concat(rest, F.transform("_met", moved)))
+    others = [c for c in sections.columns if c not in ("start_frac", "end_frac", "start_m", "end_m")]
+    return rows.select(*others, F.explode(parts).alias("_part")).select(*others, "_part.*")
+
+
 def covered_length(merged: DataFrame, route_segments: DataFrame) -> DataFrame:
     """Metres covered per (athlete_id, route_id) with some coverage.
 

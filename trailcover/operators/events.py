@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailcover.functions.frames import where_computed
+
 INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 
 # The four accepted (object_type, aspect_type) combinations and their action.
@@ -29,12 +31,12 @@ WITH t AS (
   SELECT seq, body FROM t WHERE json_type(body) = 'OBJECT'
 ), v AS (
   SELECT seq, body,
-      coalesce(json_type(body, '$.object_type') IN ('VARCHAR', 'NULL'), true)
-      AND coalesce(json_type(body, '$.aspect_type') IN ('VARCHAR', 'NULL'), true)
-      AND coalesce(json_type(body, '$.object_id') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
-      AND coalesce(json_type(body, '$.owner_id') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
-      AND coalesce(json_type(body, '$.subscription_id') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
-      AND coalesce(json_type(body, '$.event_time') IN ('BIGINT', 'UBIGINT', 'NULL'), true)
+      coalesce(json_type(body, '$.object_type') = 'VARCHAR', true)
+      AND coalesce(json_type(body, '$.aspect_type') = 'VARCHAR', true)
+      AND coalesce(json_type(body, '$.object_id') IN ('BIGINT', 'UBIGINT'), true)
+      AND coalesce(json_type(body, '$.owner_id') IN ('BIGINT', 'UBIGINT'), true)
+      AND coalesce(json_type(body, '$.subscription_id') IN ('BIGINT', 'UBIGINT'), true)
+      AND coalesce(json_type(body, '$.event_time') IN ('BIGINT', 'UBIGINT'), true)
       AND coalesce(json_type(body, '$.updates') IN ('OBJECT', 'NULL'), true) AS ok
   FROM o
 ), p AS (
@@ -73,6 +75,14 @@ SELECT seq, CASE WHEN reject_reason IS NULL THEN kind END AS action, reject_reas
 """
 
 
+# SQL text: the body as a variant, NULL unless it is a single JSON value.  The
+# parser ignores what follows the first value, so the body is parsed as the only
+# element of an array and as a member of an object: no text can follow in both.
+PARSED_BODY = ("CASE WHEN try_parse_json(concat('{\"b\":', body, '}')) IS NOT NULL "
+               "AND variant_get(try_parse_json(concat('[', body, ']')), '$[1]', 'variant') IS NULL "
+               "THEN variant_get(try_parse_json(concat('[', body, ']')), '$[0]', 'variant') END")
+
+
 def vtype(path: str, v: str = "v") -> str:
     """SQL text: the JSON type name of the value at ``path``, NULL when absent."""
     return f"schema_of_variant(variant_get({v}, '{path}', 'variant'))"
@@ -84,8 +94,8 @@ def present(path: str, v: str = "v") -> str:
 
 
 def _ok_if(path: str, cond: str) -> str:
-    # Absent keys and JSON nulls keep their defaults; anything else must pass.
-    return f"({vtype(path)} IS NULL OR {vtype(path)} = 'VOID' OR {cond})"
+    # Absent keys keep their defaults; anything else, null too, must pass.
+    return f"({vtype(path)} IS NULL OR {cond})"
 
 
 def parse_events(raw: DataFrame) -> DataFrame:
@@ -96,7 +106,7 @@ def parse_events(raw: DataFrame) -> DataFrame:
     present, have the right JSON type; unknown keys are ignored.  Invalid
     rows keep NULL fields and ok = false.
     """
-    df = raw.selectExpr("seq", "body", "try_parse_json(body) AS v")
+    df = raw.selectExpr("seq", "body", f"{PARSED_BODY} AS v")
     checks = [
         "v IS NOT NULL", "schema_of_variant(v) LIKE 'OBJECT%'",
         _ok_if("$.object_type", f"{vtype('$.object_type')} = 'STRING'"),
@@ -105,7 +115,7 @@ def parse_events(raw: DataFrame) -> DataFrame:
         _ok_if("$.owner_id", f"{vtype('$.owner_id')} IN {INTEGER_TYPES}"),
         _ok_if("$.subscription_id", f"{vtype('$.subscription_id')} IN {INTEGER_TYPES}"),
         _ok_if("$.event_time", f"{vtype('$.event_time')} IN {INTEGER_TYPES}"),
-        _ok_if("$.updates", f"{vtype('$.updates')} LIKE 'OBJECT%'"),
+        _ok_if("$.updates", f"({vtype('$.updates')} = 'VOID' OR {vtype('$.updates')} LIKE 'OBJECT%')"),
     ]
     ok = "coalesce(" + " AND ".join(checks) + ", false)"
     df = df.selectExpr("seq", "body", "v", f"{ok} AS ok")
@@ -135,7 +145,7 @@ def extract_updates(parsed: DataFrame) -> DataFrame:
     value, or an error when present with any other JSON type (including
     null).  ``private`` of any type is accepted and never applied.
     """
-    u = parsed.where("ok AND object_type = 'activity' AND aspect_type = 'update'")
+    u = where_computed(parsed, F.expr("ok AND object_type = 'activity' AND aspect_type = 'update'"))
 
     def one(key, out, err):
         path = f"$.updates.{key}"

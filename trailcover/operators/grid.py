@@ -92,14 +92,10 @@ def first_shared_cell(cells_a: str, cells_b: str) -> Column:
     return F.array_min(F.array_intersect(F.col(cells_a), F.col(cells_b)))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Leave the broadcast decision to a measured size.
-
-    Route-side tables are small because routes are few, but their size is
-    not assumed: with adaptive execution on, Spark materialises the side,
-    measures it, and plans a broadcast join only when it is under
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; otherwise the join
-    stays a shuffle join, where skewed keys are split.  No hint is added,
-    so no side is ever broadcast on an estimate alone.
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` with a broadcast hint if it is counted to have at most ``max_rows`` rows.
+
+    Routes are few, so joins with them then leave the large side where it is.
+    A larger table gets no hint, and the join stays a shuffle join.
     """
-    return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

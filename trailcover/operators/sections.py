@@ -21,6 +21,11 @@ MIN_SECTION_FRAC = 1e-12
 # Distances are compared after rounding to this many decimals of a degree, so
 # equal distances computed along different segments tie exactly.
 DIST_DECIMALS = 12
+# Positions along the route are rounded, so that equal ones are equal numbers.
+FRAC_DECIMALS = 12
+METRE_DECIMALS = 6
+# A point this close to a segment's end, as a share of the segment, is at the vertex.
+VERTEX_SHARE = 1e-9
 
 
 def piece_endpoints(pieces: DataFrame) -> DataFrame:
@@ -44,10 +49,13 @@ def _nearest(j: DataFrame, keys: list[str]) -> DataFrame:
     t = ("least(1.0, greatest(0.0, coalesce(try_divide((lon - x0) * (x1 - x0) + (lat - y0) * (y1 - y0), "
          "(x1 - x0) * (x1 - x0) + (y1 - y0) * (y1 - y0)), 0.0)))")
     j = j.selectExpr(*keys, "lon", "lat", "x0", "y0", "x1", "y1", "seg_idx", "cum_deg0", "len_deg",
-                     "cum_m0", "len_m", "total_deg", f"{t} AS t")
+                     "cum_m0", "len_m", "total_deg", "frac0", "frac1", f"{t} AS t")
+    # At a vertex the position is the vertex's own, whichever of its two segments was nearest.
+    j = j.withColumn("t", F.expr(f"CASE WHEN t < {VERTEX_SHARE} THEN 0.0 WHEN t > 1 - {VERTEX_SHARE} THEN 1.0 ELSE t END"))
     best = (f"min(struct(round(hypot(lon - (x0 + t * (x1 - x0)), lat - (y0 + t * (y1 - y0))), {DIST_DECIMALS}) AS dist, "
-            "coalesce(try_divide(cum_deg0 + t * len_deg, total_deg), 0.0) AS frac, seg_idx, t, "
-            "cum_m0 + t * len_m AS m, x0 + t * (x1 - x0) AS plon, y0 + t * (y1 - y0) AS plat))")
+            "CASE t WHEN 0.0 THEN frac0 WHEN 1.0 THEN frac1 "
+            f"ELSE coalesce(round(try_divide(cum_deg0 + t * len_deg, total_deg), {FRAC_DECIMALS}), 0.0) END AS frac, seg_idx, t, "
+            f"round(cum_m0 + t * len_m, {METRE_DECIMALS}) AS m, x0 + t * (x1 - x0) AS plon, y0 + t * (y1 - y0) AS plat))")
     return j.groupBy(*keys).agg(F.expr(best).alias("b")).selectExpr(
         *keys, "b.frac AS frac", "b.seg_idx AS seg_idx", "b.t AS t", "b.m AS m", "b.plon AS plon",
         "b.plat AS plat")
@@ -65,7 +73,8 @@ def locate_points(points: DataFrame, route_segments: DataFrame, keys: list[str],
     Returns keys + frac, seg_idx, t, m (metres along the route), plon, plat.
     """
     segs = route_segments.where(F.col("len_deg") > 0).select(
-        "route_id", "seg_idx", "x0", "y0", "x1", "y1", "len_deg", "len_m", "cum_deg0", "cum_m0", "total_deg")
+        "route_id", "seg_idx", "x0", "y0", "x1", "y1", "len_deg", "len_m", "cum_deg0", "cum_m0", "total_deg",
+        "frac0", "frac1")
     # A point within search_m of the route has its nearest point in degrees
     # no farther than search_m / (metres per degree of longitude).
     pad_deg = f"({search_m!r} / ({MAX_M_PER_DEG_LON_EQ} * cos(radians(least(89.0, abs(lat) + 0.01)))))"

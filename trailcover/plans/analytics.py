@@ -22,9 +22,27 @@ def covered_from_sections(run: CoverageRun, athlete_sections: DataFrame) -> Data
     return coverage.covered_length(merged, run.route_segments)
 
 
+def route_sections_by_sport(run: CoverageRun) -> DataFrame:
+    """Per route and activity type: activities with a section, their athletes, and the metres these covered.
+
+    An athlete's ground counts once per type, however often it was travelled.
+    """
+    types = run.activities.select(F.col("id").alias("activity_id"), "activity_type")
+    sections = run.athlete_sections.join(types, "activity_id")
+    counts = sections.groupBy("route_id", "activity_type").agg(
+        F.countDistinct("activity_id").alias("activities"), F.countDistinct("athlete_id").alias("athletes"))
+    # An athlete on one type of activity is merged like an athlete of its own.
+    who = F.struct("athlete_id", "activity_type").alias("athlete_id")
+    covered = covered_from_sections(run, sections.select(who, *(c for c in sections.columns if c not in ("athlete_id", "activity_type"))))
+    metres = covered.groupBy("route_id", F.col("athlete_id.activity_type").alias("activity_type")).agg(
+        F.sum("covered_length").alias("covered_m"))
+    return (counts.join(metres, ["route_id", "activity_type"], "left")
+                  .select("route_id", "activity_type", "activities", "athletes", F.coalesce("covered_m", F.lit(0.0)).alias("covered_m")))
+
+
 def coverage_as_of(run: CoverageRun, as_of: str = "2022-01-01 00:00:00") -> DataFrame:
     """Coverage from activities that started before ``as_of`` only."""
-    early = run.activities.where(F.col("start_date") < F.lit(as_of).cast("timestamp")).select(
+    early = run.activities.where(F.col("start_date") < F.lit(f"{as_of} UTC").cast("timestamp")).select(
         F.col("id").alias("activity_id"))
     return covered_from_sections(run, run.athlete_sections.join(early, "activity_id", "left_semi"))
 
@@ -83,6 +101,12 @@ def approx_route_athletes(run: CoverageRun) -> DataFrame:
                        F.coalesce("athletes_covering", F.lit(0)).cast("double").alias("athletes_covering")))
 
 
+def once_sections(run: CoverageRun) -> DataFrame:
+    """Every athlete's sections, with ground that a route repeats in one place."""
+    return coverage.ground_once(run.athlete_sections.select(
+        "athlete_id", "route_id", "activity_id", "start_frac", "end_frac", "start_m", "end_m"), run.route_segments)
+
+
 def first_cover(run: CoverageRun) -> DataFrame:
     """Elementary stretches of each athlete's route ground with the first activity covering them.
 
@@ -94,7 +118,7 @@ def first_cover(run: CoverageRun) -> DataFrame:
     hi_m, activity_id, start_date.
     """
     acts = run.activities.select(F.col("id").alias("activity_id"), "start_date")
-    secs = run.athlete_sections.join(acts, "activity_id")
+    secs = once_sections(run).join(acts, "activity_id")
     nb = 1024
     keys = ["athlete_id", "route_id"]
     pts = secs.select(*keys, F.col("start_frac").alias("f"), F.col("start_m").alias("m")) \
@@ -130,7 +154,7 @@ def new_ground_per_activity(run: CoverageRun) -> DataFrame:
     """Metres each activity covered that its athlete had not covered before."""
     fc = materialize(first_cover(run))
     new = fc.groupBy("activity_id", "route_id").agg(F.sum(F.col("hi_m") - F.col("lo_m")).alias("new_m"))
-    own = merge_touching(run.athlete_sections.select(
+    own = merge_touching(once_sections(run).select(
         "activity_id", "route_id", "athlete_id",
         F.struct(F.col("start_frac").alias("f"), F.col("start_m").alias("m")).alias("lo"),
         F.struct(F.col("end_frac").alias("f"), F.col("end_m").alias("m")).alias("hi")),

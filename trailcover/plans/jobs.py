@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcover import schemas
-from trailcover.functions.frames import materialize
+from trailcover.functions.frames import materialize, where_computed
 from trailcover.functions.simplify import simplify_col
 from trailcover.functions.tracks import track_length_m
 from trailcover.operators import changes, docs, events, ledger, relevance, routes as routes_op
@@ -137,6 +137,10 @@ def route_popularity(spark, root):
     return analytics.route_popularity(coverage_run(spark, root))
 
 
+def route_sections_by_sport(spark, root):
+    return analytics.route_sections_by_sport(coverage_run(spark, root))
+
+
 def coverage_as_of(spark, root, as_of: str = "2022-01-01 00:00:00"):
     return analytics.coverage_as_of(coverage_run(spark, root), as_of).select(
         "athlete_id", "route_id", "covered_length")
@@ -205,7 +209,7 @@ def parse_activity_docs(spark, root):
 
 def decode_summary_polylines(spark, root):
     (d,) = _t(spark, root, "activity_docs")
-    p = docs.parse_documents(d).where("ok").dropDuplicates(["activity_id", "fetched_at"])
+    p = where_computed(docs.parse_documents(d), F.col("ok")).dropDuplicates(["activity_id", "fetched_at"])
     dec = docs.decode_polylines(p.select("activity_id", "fetched_at", "summary_polyline"),
                                 ["activity_id", "fetched_at"])
     return dec.select("activity_id", "fetched_at", "track",
@@ -217,7 +221,9 @@ def decode_summary_polylines(spark, root):
 def _enriched(spark, root, classified=None):
     d, ath = _t(spark, root, "activity_docs", "athletes")
     c = classified if classified is not None else _classified(spark, root)
-    return docs.enrich_creates(c, docs.parse_documents(d), ath)
+    # Only the documents of created activities are worth parsing.
+    created = where_computed(c, F.col("action") == "create_activity").select(F.col("object_id").alias("activity_id"))
+    return docs.enrich_creates(c, docs.parse_documents(d.join(created, "activity_id", "left_semi")), ath)
 
 
 def enrich_create_events(spark, root):
