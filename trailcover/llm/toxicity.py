@@ -26,7 +26,7 @@ WORD_SIZE = CHAR_SIZE = 8
 CHAR_BINS = 4096
 MIN_TEXTS = 3
 # How many texts of each label are learned from at most, roughly.
-PER_LABEL = {0: 3000, 1: 1200}
+PER_LABEL = {0: 2400, 1: 1200}
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -91,13 +91,24 @@ def add_rows(n: int, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def text_words(texts: pa.Array) -> Words:
-    """Words of each text; a word that repeats the one before it is read once."""
-    words = read_words(texts, ALPHANUMERIC)
-    keep = np.ones(len(words.hash), bool)
-    keep[1:] = words.hash[1:] != words.hash[:-1]
-    keep[words.first[:-1][np.diff(words.first) > 0]] = True
-    first = np.concatenate(([0], np.cumsum(keep)))[words.first]
-    return words._replace(start=words.start[keep], end=words.end[keep], hash=words.hash[keep], first=first)
+    """Words of each text; a word that repeats the one before it is read once.
+
+    The texts are read in slices, so that little memory is needed besides the result.
+    """
+    parts, at, word = [], 0, 0
+    for batch in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        words = read_words(batch.column("text"), ALPHANUMERIC)
+        keep = np.ones(len(words.hash), bool)
+        keep[1:] = words.hash[1:] != words.hash[:-1]
+        keep[words.first[:-1][np.diff(words.first) > 0]] = True
+        first = np.concatenate(([0], np.cumsum(keep)))[words.first]
+        parts.append((words.data, words.text_start[:-1] + at, words.start[keep] + at, words.end[keep] + at,
+                      first[:-1] + word, words.hash[keep]))
+        at, word = at + len(words.data), word + int(first[-1])
+    if not parts:
+        return read_words(texts, ALPHANUMERIC)
+    data, text_start, start, end, first, hashes = (np.concatenate(x) for x in zip(*parts))
+    return Words(data, np.append(text_start, at), start, end, np.append(first, word), hashes)
 
 
 class WordTable:
@@ -110,13 +121,11 @@ class WordTable:
         start, end = words.start[first], words.end[first]
         self.count = end - start
         # Trigrams around every byte, with marks for the word's ends.
-        at = np.arange(len(words.data))
-        here = gather_runs(at, start, self.count)
-        left = gather_runs(np.append(0, words.data[:-1].astype(np.uint64)), start, self.count) if len(at) else here
-        right = gather_runs(np.append(words.data[1:], 0).astype(np.uint64), start, self.count) if len(at) else here
+        here = gather_runs(words.data, start, self.count).astype(np.uint64)
+        left, right = np.roll(here, 1), np.roll(here, -1)
         ends = np.cumsum(self.count)
         left[ends - self.count], right[ends - 1] = 1, 2
-        value = (left.astype(np.uint64) << np.uint64(16)) | (words.data[here].astype(np.uint64) << np.uint64(8)) | right.astype(np.uint64)
+        value = (left << np.uint64(16)) | (here << np.uint64(8)) | right
         self.gram = (value * np.uint64(BASE) >> np.uint64(52)).astype(np.intp)
         self.begin = ends - self.count
 
@@ -191,7 +200,7 @@ def _window_words(table: WordTable, start: np.ndarray, size: np.ndarray) -> tupl
     return table.which[start + np.minimum(step, size - 1)], mask.astype(np.float32)
 
 
-def window_scores(net: dict, table: WordTable, start: np.ndarray, size: np.ndarray, chunk: int = 4096) -> np.ndarray:
+def window_scores(net: dict, table: WordTable, start: np.ndarray, size: np.ndarray, chunk: int = 2048) -> np.ndarray:
     """Logit of each window."""
     x = table.inputs(net)[0]
     return np.concatenate([np.zeros(0, np.float32), *(
