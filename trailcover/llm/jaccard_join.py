@@ -38,9 +38,11 @@ from trailcover.llm.words import NOT_SPACE, mix, read_words, shingle_sets, text_
 
 # What it costs to list one pair of shingles, in scanned list entries.
 PAIR_COST = 16
+# A set is compared with a few hubs of a long list first, so scanning one costs at most this.
+LIST_COST = 64
 # Comparing with hubs goes on while a round leaves at most this share of the pairs.
 WORTHWHILE = 0.8
-HUBS = 4
+HUBS = 2
 # So many of a set's rarest shingles are looked at to see whether two sets have met before.
 MET_KEYS = 32
 # A sketch has one bit for each of so many remainders of the shingle hashes: whether their number is odd.
@@ -132,7 +134,7 @@ def _least_shared_column(n: Column, threshold: int) -> Column:
 def size_boundary(sets: DataFrame) -> int:
     """The largest set size for which listing pairs of shingles is cheaper than scanning lists."""
     single = F.size("keys") - F.col("needed") + 1
-    scanned = F.aggregate(F.slice("keys", F.lit(1), single), F.lit(0).cast("double"), lambda total, k: total + k["sets"])
+    scanned = F.aggregate(F.slice("keys", F.lit(1), single), F.lit(0).cast("double"), lambda total, k: total + F.least(k["sets"], F.lit(LIST_COST)))
     # Sizes are grouped in steps of an eighth of a doubling.
     step = F.floor(F.log2("n") * 8).cast("int")
     rows = sets.groupBy(step.alias("step")).agg(F.max("n"), F.sum(single.cast("double") * (single + 1) / 2 * PAIR_COST), F.sum(scanned)).collect()
