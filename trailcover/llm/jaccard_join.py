@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,8 +66,8 @@ def least_shared(n, threshold: int):
     return sure_shared(-(-threshold * n // 100), threshold)
 
 
-def text_sets(documents: DataFrame, make, schema: str, size: int, once: bool = True) -> DataFrame:
-    """Rows that ``make`` gives for the nodes, sets and ids of a batch; with ``once``, each node once per task."""
+def text_sets(documents: DataFrame, make, schema: str, size: int) -> DataFrame:
+    """Rows that ``make`` gives for the ids, nodes and sets of a batch, and the places of nodes new to the task."""
 
     def rows(batches):
         seen: set[int] = set()
@@ -74,51 +75,52 @@ def text_sets(documents: DataFrame, make, schema: str, size: int, once: bool = T
             sets = shingle_sets(read_words(batch.column("text"), NOT_SPACE), size)
             nodes = np.array([mix(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], np.uint64)
             nodes = mix(nodes + np.array([len(s) for s in sets], np.uint64)).view(np.int64)
-            if once:
-                new = [i for i, (node, s) in enumerate(zip(nodes.tolist(), sets))
-                       if len(s) and node not in seen and not seen.add(node)]
-                sets, nodes = [sets[i] for i in new], nodes[new]
-            for out in make(batch.column("doc_id"), nodes, sets):
-                yield pa.RecordBatch.from_arrays(list(out.values()), list(out))
+            new = [i for i, (node, s) in enumerate(zip(nodes.tolist(), sets)) if len(s) and node not in seen and not seen.add(node)]
+            out = make(batch.column("doc_id"), nodes, sets, np.array(new, np.intp))
+            yield pa.RecordBatch.from_arrays(list(out.values()), list(out))
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
 
 
-def _ragged(nodes: np.ndarray, sets: list[np.ndarray]) -> dict:
-    """One row per shingle: key, node and the size of the node's set."""
-    count = [len(s) for s in sets]
-    return {"key": pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)),
-            "node": pa.array(np.repeat(nodes, count))}
+def measured_texts(documents: DataFrame, size: int, threshold: int) -> DataFrame:
+    """(doc_id, n_shingles, node, first): each text's set; the first shingles by hash only where the node is new to a task."""
 
+    def measure(ids, nodes, sets, new):
+        first = [None] * len(sets)
+        for i in new:
+            n = len(sets[i])
+            first[i] = sets[i][: most_missing(n, threshold) + sure_shared(n, threshold)].view(np.int64)
+        return {"doc_id": ids, "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "node": pa.array(nodes),
+                "first": pa.array(first, pa.list_(pa.int64()))}
 
-def shared_keys(documents: DataFrame, size: int, threshold: int) -> DataFrame:
-    """(key, sets): the first shingles of sets that occur among those of another set, and in how many."""
+    return text_sets(documents, measure, "doc_id long, n_shingles long, node long, first array<long>", size)
 
-    def first(ids, nodes, sets):
-        yield _ragged(nodes, [s[: most_missing(len(s), threshold) + sure_shared(len(s), threshold)] for s in sets])
 
-    rows = text_sets(documents, first, "key long, node long", size)
+def shared_keys(members: DataFrame) -> DataFrame:
+    """(key, sets): the first shingles of sets that occur among those of another set, and in how many."""
+    rows = members.select("node", F.explode("first").alias("key"))
     return (rows.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("sets"))
             .where("least != most").select("key", "sets"))
 
 
-def candidate_sets(documents: DataFrame, keys: DataFrame, size: int, threshold: int) -> DataFrame:
+def candidate_sets(members: DataFrame, keys: DataFrame, threshold: int) -> DataFrame:
     """(node, n, keys): the sets that may have a partner, with their shared shingles, rarest first."""
     likely = broadcast_filter(keys, "key")
 
-    def first(ids, nodes, sets):
-        kept, of, n = [], [], []
-        for node, s in zip(nodes, sets):
-            s_first = s[: most_missing(len(s), threshold) + sure_shared(len(s), threshold)]
-            s_first = s_first[likely.value.may_hold(s_first)]
-            if len(s_first) >= least_shared(len(s), threshold):
-                kept.append(s_first)
-                of.append(node)
-                n.append(len(s))
-        out = _ragged(np.array(of, np.int64), kept)
-        yield out | {"n": pa.array(np.repeat(np.array(n, np.int32), [len(s) for s in kept]))}
-
-    rows = text_sets(documents, first, "key long, node long, n int", size).join(keys, "key")
+    def likely_shared(batches):
+        for batch in batches:
+            first, n = batch.column("first"), batch.column("n_shingles").to_numpy()
+            of = np.repeat(np.arange(len(n)), pc.fill_null(pc.list_value_length(first), 0).to_numpy(zero_copy_only=False))
+            key = first.flatten().to_numpy()
+            shared = likely.value.may_hold(key.view(np.uint64))
+            enough = np.bincount(of[shared], minlength=len(n)) >= least_shared(n, threshold)
+            keep = shared & enough[of]
+            of = of[keep]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[keep]), pa.array(batch.column("node").to_numpy()[of]), pa.array(n[of].astype(np.int32))], ["key", "node", "n"])
+
+    rows = (members.where("first is not null").select("node", "n_shingles", "first")
+            .mapInArrow(likely_shared, "key long, node long, n int").join(keys, "key"))
     sets = rows.groupBy("node").agg(F.first("n").alias("n"), F.sort_array(F.collect_set(F.struct("sets", "key"))).alias("keys"))
     needed = _least_shared_column(F.col("n"), threshold)
     return sets.withColumn("needed", needed).where(F.size("keys") >= F.col("needed"))
@@ -238,19 +240,15 @@ def near_duplicate_groups(documents: DataFrame, size: int = 4, threshold: int =
 
     A group is named by its smallest doc_id; a document without links is alone.
     """
-
-    def measure(ids, nodes, sets):
-        yield {"doc_id": ids, "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "node": pa.array(nodes)}
-
-    members = materialize(text_sets(documents, measure, "doc_id long, n_shingles long, node long", size, once=False))
-    keys = materialize(shared_keys(documents, size, threshold))
-    candidates = materialize(candidate_sets(documents, keys, size, threshold))
+    members = materialize(measured_texts(documents, size, threshold))
+    keys = materialize(shared_keys(members))
+    candidates = materialize(candidate_sets(members, keys, threshold))
     wanted = broadcast_filter(candidates, "node")
 
-    def pack(ids, nodes, sets):
-        keep = np.flatnonzero(wanted.value.may_hold(nodes.view(np.uint64)))
+    def pack(ids, nodes, sets, new):
+        keep = new[wanted.value.may_hold(nodes[new].view(np.uint64))]
         bits = np.array([sketch(sets[i]) for i in keep], np.int64).reshape(-1, len(SKETCH))
-        yield {"node": pa.array(nodes[keep]), "shingles": pa.array([sets[i].tobytes() for i in keep], pa.binary())} | {
+        return {"node": pa.array(nodes[keep]), "shingles": pa.array([sets[i].tobytes() for i in keep], pa.binary())} | {
             name: pa.array(column) for name, column in zip(SKETCH, bits.T)}
 
     schema = "node long, shingles binary, " + ", ".join(f"{c} long" for c in SKETCH)
