@@ -1,17 +1,23 @@
-"""Batch entry point: compute coverage for one data folder and write the results.
+"""Batch entry points.
 
     python -m trailcover.cli coverage --data DIR --out DIR [--master local[8]]
+    python -m trailcover.cli catch-up --data DIR --log DIR --out DIR [--master local[8]]
 
-Writes relevant_activities (true and false rows), intersections (one row per
+``catch-up`` applies the event log to a snapshot and processes what is pending
+(see ``trailcover.plans.service``).  ``coverage`` computes one data folder afresh
+and writes relevant_activities (true and false rows), intersections (one row per
 corridor piece), route_sections and route_stats as Parquet under --out.
+The folder --out must not hold results yet.
 """
 
 from __future__ import annotations
 
 import argparse
 import os
+from datetime import datetime, timezone
 
 from trailcover.plans.coverage import CoverageRun
+from trailcover.plans.service import catch_up
 from trailcover.session import build_session
 from trailcover.sources.tables import scan_table
 
@@ -28,7 +34,7 @@ def write_coverage(spark, data_dir: str, out_dir: str) -> None:
         "route_stats": run.stats,
     }
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        df.write.parquet(os.path.join(out_dir, name))
 
 
 def main(argv=None) -> None:
@@ -38,9 +44,17 @@ def main(argv=None) -> None:
     cov.add_argument("--data", required=True, help="folder holding the input tables as <name>.parquet")
     cov.add_argument("--out", required=True, help="folder for the derived tables")
     cov.add_argument("--master", default=None, help="Spark master; leave unset on a cluster")
+    up = sub.add_parser("catch-up", help="apply new events and process all pending pairs")
+    up.add_argument("--data", required=True, help="folder holding the last snapshot")
+    up.add_argument("--log", required=True, help="folder holding webhook_events and activity_docs")
+    up.add_argument("--out", required=True, help="new folder for the next snapshot")
+    up.add_argument("--master", default=None, help="Spark master; leave unset on a cluster")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    write_coverage(spark, args.data, args.out)
+    if args.command == "coverage":
+        write_coverage(spark, args.data, args.out)
+    else:
+        catch_up(spark, args.data, args.log, args.out, datetime.now(timezone.utc))
 
 
 if __name__ == "__main__":
