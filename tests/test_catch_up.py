@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from trailcover.plans import jobs, service
+from trailcover.operators import changes
+from trailcover.plans import incremental, jobs, service
+from trailcover.sources.tables import scan_table
 
 
 def test_catch_up_stores_a_whole_snapshot(spark, data_root, tmp_path):
@@ -30,3 +32,21 @@ def test_catch_up_stores_a_whole_snapshot(spark, data_root, tmp_path):
     assert service.catch_up(spark, first, root, second).isEmpty()
     assert stats(read(second, "route_stats")) == pytest.approx(got, abs=1e-9)
     assert read(second, "route_sections").count() == read(first, "route_sections").count()
+
+
+def test_batches_do_not_change_results(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    unclaimed = scan_table(spark, root, "processing").where("processing_started_at IS NULL").count()
+    stats = lambda **size: {(r.athlete_id, r.route_id): r.covered_length
+                            for r in incremental.process_pending_batches(spark, root, **size).collect()}
+    assert stats(batch_size=unclaimed // 2 + 1) == pytest.approx(stats(), abs=1e-6)
+
+
+def test_removed_activities(spark):
+    """A delete counts only with the right owner; a leaving athlete takes all activities along."""
+    stored = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, 30)], "id long, athlete_id long")
+    athletes = spark.createDataFrame([(10,), (20,)], "id long")
+    log = spark.createDataFrame(
+        [(1, "delete_activity", 1, 10), (2, "delete_activity", 2, 20), (3, "deauthorize_athlete", 20, 20),
+         (4, "deauthorize_athlete", 30, 30)], "seq long, action string, object_id long, owner_id long")
+    assert {r.id for r in changes.removed_activities(stored, athletes, log).collect()} == {1, 3}

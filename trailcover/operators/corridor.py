@@ -72,16 +72,17 @@ def with_capsule_interval(df: DataFrame, r: float) -> DataFrame:
     return df.selectExpr(*cols, f"{lo} AS t0", f"{hi} AS t1")
 
 
-def merge_touching(df: DataFrame, keys: list[str], lo: str, hi: str) -> DataFrame:
+def merge_touching(df: DataFrame, keys: list[str], lo: str, hi: str, position=lambda end: end) -> DataFrame:
     """Union of closed intervals per key: maximal disjoint [lo, hi] rows.
 
     Overlapping or touching intervals merge.  A running maximum of ``hi``
     over the preceding rows (ordered by ``lo``) marks where a new interval
-    starts; a running sum of those marks numbers the merged intervals.
+    starts; a running sum of those marks numbers the merged intervals.  Where
+    ends are structs, ``position`` picks the field that tells whether they touch.
     """
     w = Window.partitionBy(*keys).orderBy(lo, hi)
     prev_hi = F.max(hi).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = df.withColumn("_new", F.when(prev_hi.isNull() | (F.col(lo) > prev_hi), 1).otherwise(0))
+    starts = df.withColumn("_new", F.when(prev_hi.isNull() | (position(F.col(lo)) > position(prev_hi)), 1).otherwise(0))
     grouped = starts.withColumn("_grp", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return grouped.groupBy(*keys, "_grp").agg(F.min(lo).alias(lo), F.max(hi).alias(hi)).drop("_grp")
 

@@ -39,8 +39,9 @@ def merge_sections(athlete_sections: DataFrame, salt_buckets: int = MERGE_SALT_B
         F.pmod(F.xxhash64("activity_id"), F.lit(salt_buckets)).alias("_salt"),
         F.struct(F.col("start_frac").alias("frac"), F.col("start_m").alias("m")).alias("lo"),
         F.struct(F.col("end_frac").alias("frac"), F.col("end_m").alias("m")).alias("hi"))
-    first = merge_touching(s, ["athlete_id", "route_id", "_salt"], "lo", "hi")
-    merged = merge_touching(first.drop("_salt"), ["athlete_id", "route_id"], "lo", "hi")
+    frac = lambda end: end["frac"]
+    first = merge_touching(s, ["athlete_id", "route_id", "_salt"], "lo", "hi", frac)
+    merged = merge_touching(first.drop("_salt"), ["athlete_id", "route_id"], "lo", "hi", frac)
     w = Window.partitionBy("athlete_id", "route_id").orderBy("lo")
     return merged.select(
         "athlete_id", "route_id", (F.row_number().over(w) - 1).cast("int").alias("interval_idx"),

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ from trailcover.streaming.state import new_job_folder
 
 PAIR = ["activity_id", "route_id"]
 KEY = ["athlete_id", "route_id"]
+DERIVED = ["relevant_activities", "intersections", "route_sections", "route_stats"]
 
 
 def derived_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame | None:
@@ -53,6 +55,53 @@ def joined(old: DataFrame | None, new: DataFrame, keep: DataFrame) -> DataFrame:
     return new if old is None else old.join(keep, PAIR, "left_semi").unionByName(new)
 
 
+class Processed(NamedTuple):
+    """What processing a set of ledger pairs gives: the stored derived tables and what changed."""
+
+    derived: dict[str, DataFrame]
+    outcomes: DataFrame
+    touched: DataFrame
+
+
+def write_table(out: str, name: str, table: DataFrame) -> DataFrame:
+    table.write.parquet(table_path(out, name))
+    return table.sparkSession.read.schema(table.schema).parquet(table_path(out, name))
+
+
+def process_pairs(out: str, activities: DataFrame, athletes: DataFrame, routes: DataFrame, queue: DataFrame, todo: DataFrame,
+                  as_of: datetime, old: dict[str, DataFrame] | None = None, scope: DataFrame | None = None) -> Processed:
+    """Process the ledger rows ``todo`` and store the ledger and the derived tables in ``out``.
+
+    Only these pairs are computed, and only the (athlete, route) keys that gain
+    or lose sections are merged again.  ``old`` holds the derived tables so far;
+    rows of pairs that ``queue`` no longer has as processed are left out.
+    ``scope`` names further pairs to compute where there are no tables so far.
+    """
+    pending = todo.select(*PAIR).distinct()
+    run = CoverageRun(activities, routes, pairs=materialize((pending if scope is None else scope.select(*PAIR)).distinct()))
+    done = materialize(queue.where("processed").select(*PAIR).distinct().join(pending, PAIR, "left_anti"))
+    gained = materialize(run.athlete_sections)
+    fresh = {"relevant_activities": run.relevance, "intersections": run.pieces.select(*PAIR, "piece_idx", "piece_track"),
+             "route_sections": gained}
+    derived = {name: write_table(out, name, joined(old[name] if old else None, rows, done)) for name, rows in fresh.items()}
+
+    touched = gained.select(*KEY)
+    if old:
+        touched = touched.union(old["route_sections"].join(done, PAIR, "left_anti").select(*KEY))
+    touched = materialize(touched.distinct())
+    sections = derived["route_sections"].join(touched, KEY, "left_semi")
+    covered = coverage.covered_length(coverage.merge_sections(sections), run.route_segments)
+    if old:
+        kept = old["route_stats"].where("covered_length > 0").select(*KEY, "covered_length")
+        covered = covered.unionByName(kept.join(touched, KEY, "left_anti"))
+    derived["route_stats"] = write_table(out, "route_stats", coverage.dense_route_stats(covered, routes, athletes))
+
+    claimed = todo.where("processing_started_at IS NULL").select("id").distinct()
+    write_table(out, "processing", ledger.mark_processed(ledger.stamp_claimed(queue, claimed, as_of), todo.select("id").distinct()))
+    outcomes = jobs._pair_outcomes(todo.select("id", *PAIR), activities, routes, run)
+    return Processed(derived, outcomes, touched)
+
+
 def rejected_events(classified: DataFrame, enriched: DataFrame) -> DataFrame:
     """Events that are not applied, with their bodies and the reason."""
     unusable = enriched.where("status != 'ok'").select("seq", F.col("status").alias("reason"))
@@ -68,11 +117,6 @@ def catch_up(spark: SparkSession, snapshot: str, log: str, out: str, as_of: date
     tables gets those of its already processed pairs in the same run, so that
     its statistics are whole; these pairs are not reported.
     """
-
-    def write(name: str, table: DataFrame) -> DataFrame:
-        table.write.parquet(table_path(out, name))
-        return spark.read.schema(table.schema).parquet(table_path(out, name))
-
     stored, athletes, routes, queue = (scan_table(spark, snapshot, n) for n in ("activities", "athletes", "routes", "processing"))
     progress = derived_table(spark, snapshot, "event_progress")
     last = progress.first()["last_seq"] if progress else None
@@ -85,9 +129,9 @@ def catch_up(spark: SparkSession, snapshot: str, log: str, out: str, as_of: date
     documents = scan_table(spark, log, "activity_docs").join(created, "activity_id", "left_semi")
     enriched = materialize(docs.enrich_creates(classified, docs.parse_documents(documents), athletes))
     after = changes.apply_events(stored, athletes, classified, enriched)
-    activities = write("activities", after["activities"].select(*ACTIVITY_COLUMNS))
-    write("rejected_events", rejected_events(classified, enriched))
-    routes = write("routes", routes)
+    activities = write_table(out, "activities", after["activities"].select(*ACTIVITY_COLUMNS))
+    write_table(out, "rejected_events", rejected_events(classified, enriched))
+    routes = write_table(out, "routes", routes)
 
     # The ledger: pairs of removed activities go, even where the id is created again.
     removed = changes.removed_activities(stored, athletes, classified)
@@ -95,36 +139,15 @@ def catch_up(spark: SparkSession, snapshot: str, log: str, out: str, as_of: date
              .join(activities.select(F.col("id").alias("activity_id")), "activity_id", "left_semi").select(*PROCESSING_COLUMNS))
     new = ledger.seed_ledger(queue, activities, routes, as_of)
     queue = materialize(queue.withColumn("queued", F.lit(False)).unionByName(new.withColumn("queued", F.lit(True))))
-    todo = queue.where("NOT processed").dropDuplicates(PAIR)
-    done = queue.where("processed").select(*PAIR).distinct().join(todo.select(*PAIR), PAIR, "left_anti")
-
-    # Coverage of the pending pairs, and the derived rows of all others.
-    old = {name: derived_table(spark, snapshot, name) for name in ("relevant_activities", "intersections", "route_sections", "route_stats")}
-    scope = todo if old["route_sections"] is not None else queue
-    run = CoverageRun(activities, routes, pairs=materialize(scope.select(*PAIR).distinct()))
-    write("relevant_activities", joined(old["relevant_activities"], run.relevance, done))
-    write("intersections", joined(old["intersections"], run.pieces.select(*PAIR, "piece_idx", "piece_track"), done))
-    gained = materialize(run.athlete_sections)
-    sections = write("route_sections", joined(old["route_sections"], gained, done))
-
-    # Only keys that gain or lose sections are merged again.
-    touched, kept = gained.select(*KEY), None
-    if old["route_sections"] is not None:
-        touched = touched.union(old["route_sections"].join(done, PAIR, "left_anti").select(*KEY))
-        kept = old["route_stats"].where("covered_length > 0").select(*KEY, "covered_length")
-    touched = materialize(touched.distinct())
-    covered = coverage.covered_length(coverage.merge_sections(sections.join(touched, KEY, "left_semi")), run.route_segments)
-    if kept is not None:
-        covered = covered.unionByName(kept.join(touched, KEY, "left_anti"))
-    athletes = write("athletes", after["athletes"])
-    write("route_stats", coverage.dense_route_stats(covered, routes, athletes))
-
-    outcomes = jobs._pair_outcomes(todo, activities, routes, run).select(*PAIR, "outcome", "sections")
-    processed = write("processed_pairs", todo.select(*PAIR, "queued").join(outcomes, PAIR).select(*PAIR, "queued", "outcome", "sections"))
-    started = F.when(F.col("processed"), F.col("processing_started_at")).otherwise(
-        F.coalesce("processing_started_at", F.lit(as_of).cast("timestamp")))
-    write("processing", queue.withColumn("processing_started_at", started).withColumn("processed", F.lit(True)).select(*PROCESSING_COLUMNS))
-    write("event_progress", raw.agg(F.coalesce(F.max("seq"), F.lit(last).cast("long")).alias("last_seq")))
+    todo = queue.where("NOT processed")
+
+    athletes = write_table(out, "athletes", after["athletes"])
+    old = {name: derived_table(spark, snapshot, name) for name in DERIVED}
+    first = old["route_sections"] is None
+    found = process_pairs(out, activities, athletes, routes, queue, todo, as_of, None if first else old, queue if first else None)
+    outcomes = found.outcomes.join(todo.select("id", "queued"), "id").dropDuplicates(PAIR)
+    processed = write_table(out, "processed_pairs", outcomes.select(*PAIR, "queued", "outcome", "sections"))
+    write_table(out, "event_progress", raw.agg(F.coalesce(F.max("seq"), F.lit(last).cast("long")).alias("last_seq")))
     return processed
 
 
