@@ -1,8 +1,7 @@
 """Runnable jobs: each takes a session and a data folder and returns a DataFrame.
 
-The folder holds the input tables as ``<name>.parquet``.  Jobs that change
-tables return the new snapshot; ``write_tables`` stores snapshots when a
-caller wants them persisted.
+The folder holds the input tables as ``<name>.parquet``.  These jobs return
+what they compute; ``trailcover.plans.service`` stores a whole new snapshot.
 """
 
 from __future__ import annotations
