@@ -15,6 +15,9 @@ from trailcover.operators import coverage, routes as routes_op
 from trailcover.operators.corridor import merge_touching
 from trailcover.plans.coverage import CoverageRun
 
+# An athlete's section ends on a route are sorted in up to so many parts.
+FRACTION_BINS = 1024
+
 
 def covered_from_sections(run: CoverageRun, athlete_sections: DataFrame) -> DataFrame:
     """covered_length per (athlete_id, route_id) for any subset of sections."""
@@ -47,6 +50,43 @@ def coverage_as_of(run: CoverageRun, as_of: str = "2022-01-01 00:00:00") -> Data
     return covered_from_sections(run, run.athlete_sections.join(early, "activity_id", "left_semi"))
 
 
+def route_trips(run: CoverageRun) -> DataFrame:
+    """Outings of an athlete on a route on the same or consecutive UTC days, joined into trips.
+
+    ``covered_m`` is the ground that the trip's activities cover by themselves.
+    """
+    key = ["athlete_id", "route_id"]
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("start_date") / 86400).cast("int"))
+    sections = materialize(run.athlete_sections.join(run.activities.select(F.col("id").alias("activity_id"), day.alias("day")), "activity_id"))
+    # Consecutive days less their rank give the same date.
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("day"))
+    days = sections.select(*key, "day").distinct().withColumn("run", F.date_sub("day", rank))
+    days = days.select(*key, "day", F.min("day").over(Window.partitionBy(*key, "run")).alias("first_day"))
+    sections = sections.join(days, [*key, "day"])
+    trips = sections.groupBy(*key, "first_day").agg(F.max("day").alias("last_day"), F.countDistinct("activity_id").alias("activities"))
+    # A trip is merged like an athlete of its own.
+    who = F.struct("athlete_id", "first_day").alias("athlete_id")
+    covered = covered_from_sections(run, sections.select(who, *(c for c in sections.columns if c not in ("athlete_id", "first_day"))))
+    covered = covered.select("athlete_id.*", "route_id", F.col("covered_length").alias("covered_m"))
+    return trips.join(covered, [*key, "first_day"], "left").select(
+        *key, "first_day", "last_day", "activities", F.coalesce("covered_m", F.lit(0.0)).alias("covered_m"))
+
+
+def stale_route_stats(run: CoverageRun, deleted: DataFrame, tolerance_m: float = 0.01) -> DataFrame:
+    """Statistics that are wrong if they are not refreshed after the activities ``deleted`` (id) are gone.
+
+    Only athletes and routes with a section of a deleted activity are measured again.
+    """
+    key = ["athlete_id", "route_id"]
+    gone = deleted.select(F.col("id").alias("activity_id")).distinct()
+    touched = materialize(run.athlete_sections.join(gone, "activity_id", "left_semi").select(*key).distinct())
+    left = run.athlete_sections.join(touched, key, "left_semi").join(gone, "activity_id", "left_anti")
+    fresh = covered_from_sections(run, left).withColumnRenamed("covered_length", "fresh_length")
+    stored = run.covered.join(touched, key, "left_semi").withColumnRenamed("covered_length", "stored_length")
+    return (stored.join(fresh, key, "left").select(*key, "stored_length", F.coalesce("fresh_length", F.lit(0.0)).alias("fresh_length"))
+            .where(F.abs(F.col("stored_length") - F.col("fresh_length")) > tolerance_m))
+
+
 def route_leaderboard(run: CoverageRun, k: int = 10) -> DataFrame:
     lengths = routes_op.route_lengths(run.routes).select("route_id", "length_m")
     w = Window.partitionBy("route_id").orderBy(F.col("covered_length").desc(), F.col("athlete_id"))
@@ -108,46 +148,53 @@ def once_sections(run: CoverageRun) -> DataFrame:
 
 
 def first_cover(run: CoverageRun) -> DataFrame:
-    """Elementary stretches of each athlete's route ground with the first activity covering them.
-
-    Breakpoints are all section ends per (athlete, route); between two
-    consecutive breakpoints every section either covers the stretch fully
-    or not at all.  Sections are matched to stretches through 1/1024
-    fraction bins (an equi-join), and the earliest covering activity by
-    (start_date, id) is kept.  Returns athlete_id, route_id, lo, hi, lo_m,
-    hi_m, activity_id, start_date.
-    """
+    """Stretches of each athlete's route ground with the first activity that covers them."""
     acts = run.activities.select(F.col("id").alias("activity_id"), "start_date")
-    secs = once_sections(run).join(acts, "activity_id")
-    nb = 1024
+    return earliest_cover(once_sections(run).join(acts, "activity_id"))
+
+
+def earliest_cover(sections: DataFrame) -> DataFrame:
+    """athlete_id, route_id, lo, hi, lo_m, hi_m, activity_id, start_date: who came first where.
+
+    The ends of all sections cut an athlete's route into numbered stretches.
+    Each section is written as a few ranges of 2^level stretches that start at
+    a multiple of their size, and each range keeps its earliest activity by
+    (start_date, activity_id).  A stretch then looks up the one range per level
+    that holds it, so the work grows as n log n with an athlete's sections.
+    """
     keys = ["athlete_id", "route_id"]
-    pts = secs.select(*keys, F.col("start_frac").alias("f"), F.col("start_m").alias("m")) \
-              .unionByName(secs.select(*keys, F.col("end_frac").alias("f"), F.col("end_m").alias("m"))) \
-              .groupBy(*keys, "f").agg(F.min("m").alias("m")) \
-              .withColumn("fbin", F.floor(F.col("f") * nb))
-    # Consecutive breakpoints are paired within each fraction bin, so a very
-    # active athlete's key is sorted in up to nb pieces; the last point of a
-    # bin is paired with the first point of the next non-empty bin through a
-    # per-key window over at most nb bin rows.
-    w_in = Window.partitionBy(*keys, "fbin").orderBy("f")
-    within = pts.select(*keys, "fbin", F.col("f").alias("lo"), F.col("m").alias("lo_m"),
-                        F.lead("f").over(w_in).alias("hi"), F.lead("m").over(w_in).alias("hi_m"))
-    firsts = pts.groupBy(*keys, "fbin").agg(F.min(F.struct("f", "m")).alias("first"))
-    w_bins = Window.partitionBy(*keys).orderBy("fbin")
-    nxt = firsts.select(*keys, "fbin", F.lead("first").over(w_bins).alias("next"))
-    elem = (within.join(nxt, keys + ["fbin"], "left")
-                  .select(*keys, "lo", "lo_m", F.coalesce("hi", F.col("next.f")).alias("hi"),
-                          F.coalesce("hi_m", F.col("next.m")).alias("hi_m"))
-                  .where(F.col("hi").isNotNull()))
-    elem_b = elem.withColumn("bin", F.floor(F.col("lo") * nb))
-    secs_b = secs.select("athlete_id", "route_id", "activity_id", "start_date", "start_frac", "end_frac",
-                         F.explode(F.sequence(F.floor(F.col("start_frac") * nb), F.floor(F.col("end_frac") * nb))).alias("bin"))
-    j = (elem_b.join(secs_b, ["athlete_id", "route_id", "bin"])
-               .where((F.col("start_frac") <= F.col("lo")) & (F.col("end_frac") >= F.col("hi"))))
-    return j.groupBy("athlete_id", "route_id", "lo", "hi", "lo_m", "hi_m").agg(
-        F.min(F.struct("start_date", "activity_id")).alias("first")).select(
-        "athlete_id", "route_id", "lo", "hi", "lo_m", "hi_m",
-        F.col("first.activity_id").alias("activity_id"), F.col("first.start_date").alias("start_date"))
+    sections = sections.where("end_frac > start_frac")
+    ends = (sections.select(*keys, F.col("start_frac").alias("lo"), F.col("start_m").alias("lo_m"))
+            .union(sections.select(*keys, "end_frac", "end_m")).groupBy(*keys, "lo").agg(F.min("lo_m").alias("lo_m"))
+            .withColumn("bin", F.floor(F.col("lo") * FRACTION_BINS)))
+    # Numbered within bins first, so that no task sorts all ends of a very active athlete.
+    in_bin = Window.partitionBy(*keys, "bin").orderBy("lo")
+    of_key = Window.partitionBy(*keys).orderBy("bin")
+    bins = ends.groupBy(*keys, "bin").agg(F.count("*").alias("n"), F.min(F.struct("lo", "lo_m")).alias("first"))
+    bins = bins.select(*keys, "bin", (F.sum("n").over(of_key) - F.col("n")).alias("before"), F.lead("first").over(of_key).alias("next"),
+                       F.sum("n").over(Window.partitionBy(*keys)).alias("total"))
+    following = F.lead(F.struct("lo", "lo_m")).over(in_bin)
+    ends = ends.select("*", F.row_number().over(in_bin).alias("place"), following.alias("following")).join(bins, [*keys, "bin"])
+    ends = materialize(ends.select(*keys, "lo", "lo_m", (F.col("before") + F.col("place") - 1).alias("at"), "total",
+                                   F.coalesce("following", "next").alias("hi")))
+
+    number = lambda end, name: ends.select(*keys, F.col("lo").alias(end), F.col("at").alias(name))
+    spans = sections.join(number("start_frac", "a"), [*keys, "start_frac"]).join(number("end_frac", "b"), [*keys, "end_frac"])
+    ranges = F.expr("""
+        flatten(transform(sequence(0, cast(log2(b - a) AS int) + 1), level ->
+            filter(array(struct(level, shiftright(a + shiftleft(1L, level) - 1, level) AS at, 1 AS odd),
+                         struct(level, shiftright(b, level) - 1 AS at, 0 AS odd)),
+                   r -> r.at % 2 = r.odd
+                        AND shiftright(a + shiftleft(1L, level) - 1, level) < shiftright(b, level))))""")
+    earliest = (spans.select(*keys, "start_date", "activity_id", F.explode(ranges).alias("r"))
+                .groupBy(*keys, F.col("r.level").alias("level"), F.col("r.at").alias("range"))
+                .agg(F.min(F.struct("start_date", "activity_id")).alias("first")))
+    levels = ends.where("hi IS NOT NULL").select(
+        *keys, "lo", "lo_m", "hi", "at", F.explode(F.expr("sequence(0, cast(log2(total) AS int) + 1)")).alias("level"))
+    return (levels.withColumn("range", F.expr("shiftright(at, level)")).join(earliest, [*keys, "level", "range"])
+            .groupBy(*keys, "lo").agg(F.first("lo_m").alias("lo_m"), F.first("hi").alias("hi"), F.min("first").alias("first"))
+            .select(*keys, "lo", "hi.lo", "lo_m", "hi.lo_m", "first.activity_id", "first.start_date")
+            .toDF(*keys, "lo", "hi", "lo_m", "hi_m", "activity_id", "start_date"))
 
 
 def new_ground_per_activity(run: CoverageRun) -> DataFrame:

@@ -15,7 +15,7 @@ from trailcover import schemas
 from trailcover.functions.frames import materialize, where_computed
 from trailcover.functions.simplify import simplify_col
 from trailcover.functions.tracks import track_length_m
-from trailcover.operators import changes, docs, events, ledger, relevance, routes as routes_op
+from trailcover.operators import changes, docs, events, heatmap, ledger, relevance, routes as routes_op
 from trailcover.plans import analytics
 from trailcover.plans.coverage import CoverageRun
 from trailcover.sources.tables import scan_table
@@ -140,6 +140,21 @@ def route_sections_by_sport(spark, root):
     return analytics.route_sections_by_sport(coverage_run(spark, root))
 
 
+def route_trips(spark, root):
+    return analytics.route_trips(coverage_run(spark, root))
+
+
+def stale_route_stats(spark, root):
+    (acts,) = _t(spark, root, "activities")
+    gone = materialize(changes.deleted_activities(acts, _classified(spark, root)))
+    return analytics.stale_route_stats(coverage_run(spark, root), gone)
+
+
+def track_heatmap(spark, root, zoom: int = 14):
+    (acts,) = _t(spark, root, "activities")
+    return heatmap.track_heatmap(acts, zoom)
+
+
 def coverage_as_of(spark, root, as_of: str = "2022-01-01 00:00:00"):
     return analytics.coverage_as_of(coverage_run(spark, root), as_of).select(
         "athlete_id", "route_id", "covered_length")
@@ -268,6 +283,12 @@ def apply_webhook_events(spark, root):
     return out["activities"].select(*schemas.ACTIVITY_COLUMNS)
 
 
+def activity_versions(spark, root):
+    acts, ath = _t(spark, root, "activities", "athletes")
+    c = materialize(_classified(spark, root))
+    return changes.activity_versions(acts, ath, c, _enriched(spark, root, c))
+
+
 def end_to_end_coverage(spark, root):
     acts, ath, rts = _t(spark, root, "activities", "athletes", "routes")
     c = materialize(_classified(spark, root))
