@@ -1,16 +1,22 @@
-"""Removing text that repeats across documents: hashed lines and phrases.
-
-Every line is cut into phrases: a phrase ends at the line's end and after each
-word whose hash is a multiple of ``PHRASE_WORDS``.  Equal passages are thus cut
-alike wherever they stand, also in the middle of other lines.  A phrase is
-known by the digest of its words, lower-cased and without regard to the spaces
-between them.  Of equal phrases the one in the document with the smallest id,
-and there the first, stays.
-
-A run of repeated phrases is removed if it fills a whole line of at least
-``LINE_WORDS`` words or has at least ``RUN_WORDS`` words; shorter agreements are
-chance.  Removed spans are returned as code point offsets into the original
-text, end exclusive.  Null texts stay null; texts without words stay as they are.
+"""Removing text that repeats across documents: passages and lines.
+
+A *passage* is any ``RUN_WORDS`` consecutive words of a text, wherever they
+begin; a longer repeated stretch consists of such passages and is thus found from
+its first word to its last.  Lines of fewer words count as well.  Both are known
+by the digest of their words, lower-cased and without regard to the spaces between
+them.  Of equal ones, those in the document with the smallest id stay, and there
+the first.
+
+Listing every passage would take a row per word.  A passage therefore has a
+*key*: the smallest hash among its runs of ``KEY_WORDS`` words.  Equal passages
+have equal keys, and neighbouring passages mostly share theirs, so keys are few.
+Only passages whose key occurs more than once are listed.
+
+A run of repeated words is removed if it has at least ``RUN_WORDS`` words; of
+shorter runs only whole lines of at least ``LINE_WORDS`` words are, as shorter
+agreements are chance.  Removed spans are returned as code point offsets into the
+original text, end exclusive.  Null texts stay null; texts without words stay as
+they are.
 """
 
 from __future__ import annotations
@@ -23,83 +29,123 @@ from pyspark.sql import functions as F
 from trailcover.functions.frames import materialize
 from trailcover.llm.key_filter import broadcast_filter
 from trailcover.llm.samples import free_name, schema_with
-from trailcover.llm.words import BASE, NOT_SPACE, Words, mix, read_words, text_slices
+from trailcover.llm.words import BASE, NOT_SPACE, Words, mix, read_words, sequence_hash, text_slices
 
-PHRASE_WORDS = 8
+KEY_WORDS = 8
 LINE_WORDS = 5
 RUN_WORDS = 20
 
 
-class Phrases:
-    """Phrases of a batch: first and last word, digest, text and whether a line begins or ends there."""
+class Passages:
+    """Passages and short lines of a batch in the order of their first words, with their sizes, digests and keys."""
 
     def __init__(self, words: Words):
         n = len(words.hash)
         self.words = words
-        breaks = np.cumsum(np.append(0, words.data == 0x0A))
-        line = breaks[words.start] if n else np.zeros(0, int)
+        line = np.cumsum(np.append(0, words.data == 0x0A))[words.start]
         text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        new_line = np.ones(n + 1, bool)
-        new_line[1:n] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
-        cut = new_line.copy()
-        cut[1:] |= words.hash % np.uint64(PHRASE_WORDS) == 0
-        edges = np.flatnonzero(cut)
-        self.begin, self.end = edges[:-1], edges[1:]
-        self.line_start, self.line_end = new_line[self.begin], new_line[self.end]
+        self.new_line = np.ones(n + 1, bool)
+        self.new_line[1:n] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
+        edges = np.flatnonzero(self.new_line)
+        short = np.diff(edges) < RUN_WORDS
+        lines, size = edges[:-1][short], np.diff(edges)[short]
+        line_digest = size.astype(np.uint64)
+        for j in range(size.max(initial=0)):
+            of = np.flatnonzero(size > j)
+            line_digest[of] = line_digest[of] * np.uint64(BASE) + words.hash[lines[of] + j]
+        line_digest = mix(line_digest)
+        runs = np.flatnonzero(text[: max(n - RUN_WORDS + 1, 0)] == text[RUN_WORDS - 1 :])
+        run_key = smallest(sequence_hash(words.hash, KEY_WORDS), RUN_WORDS - KEY_WORDS + 1)[runs]
+        begin = np.concatenate((runs, lines))
+        order = np.argsort(begin, kind="stable")
+        in_order = lambda of_runs, of_lines: np.concatenate((of_runs, of_lines))[order]
+        self.begin = begin[order]
+        self.end = self.begin + in_order(np.full(len(runs), RUN_WORDS), size)
+        self.digest = in_order(sequence_hash(words.hash, RUN_WORDS)[runs], line_digest).view(np.int64)
+        # Keys are mixed again, as smallest hashes are small.
+        self.key = in_order(mix(run_key), line_digest).view(np.int64)
         self.text = text[self.begin]
         self.first = np.searchsorted(self.begin, words.first)
-        # Sum over the words of hash times a power of the base for the place in the phrase.
-        size = self.end - self.begin
-        place = np.arange(n) - np.repeat(self.begin, size)
-        powers = np.cumprod(np.append(np.uint64(1), np.full(int(size.max()) if len(size) else 0, np.uint64(BASE))), dtype=np.uint64)
-        sums = np.add.reduceat(words.hash * powers[place], self.begin) if len(size) else words.hash
-        self.digest = mix(sums + size.astype(np.uint64)).view(np.int64)
-        order = np.lexsort((np.arange(len(size)), self.digest, self.text))
-        self.again = np.zeros(len(size), bool)
-        self.again[order[1:]] = (self.digest[order[1:]] == self.digest[order[:-1]]) & (self.text[order[1:]] == self.text[order[:-1]])
 
+    def firsts(self, values: np.ndarray) -> np.ndarray:
+        """For each passage the first one of its text with the same value."""
+        mixed = mix(values.view(np.uint64) + mix(self.text.astype(np.uint64) + np.uint64(1)))
+        _, first, which = np.unique(mixed, return_index=True, return_inverse=True)
+        return first[which]
+
+    def repeated_words(self, row: int, elsewhere: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Which words of a text are in passages with digests in ``elsewhere`` or that the text itself held before."""
+        a, b = self.first[row], self.first[row + 1]
+        at, n = self.words.first[row], self.words.first[row + 1] - self.words.first[row]
+        begin, end = self.begin[a:b], self.end[a:b]
+        # An earlier passage that overlaps its repetition stays whole.
+        start = np.where(first[a:b] < np.arange(a, b), np.maximum(begin, self.end[first[a:b]]), end)
+        start = np.where(np.isin(self.digest[a:b], elsewhere), begin, start)
+        change = np.bincount(start - at, minlength=n + 1) - np.bincount(end - at, minlength=n + 1)
+        return np.cumsum(change)[:n] > 0
+
+
+def smallest(values: np.ndarray, n: int) -> np.ndarray:
+    """The smallest of every ``n`` consecutive values; one result per start."""
+    size = 1
+    while size < n and len(values):
+        step = min(size, n - size)
+        values = np.minimum(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def passage_keys(documents: DataFrame) -> DataFrame:
+    """(key, doc_id) of all passages and short lines, once per text."""
+
+    def keys(batches):
+        for batch in text_slices(batches):
+            found = Passages(read_words(batch.column("text"), NOT_SPACE))
+            new = np.flatnonzero(found.firsts(found.key) == np.arange(len(found.key)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.key[new]), batch.column("doc_id").take(pa.array(found.text[new]))], ["key", "doc_id"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(keys, "key long, doc_id long")
 
-def phrase_rows(documents: DataFrame, likely=None) -> DataFrame:
-    """(digest, doc_id, phrase) of the first occurrence of each phrase in a document.
 
-    With the filter ``likely``, only phrases that may be in it, and all
-    occurrences.
-    """
+def passage_rows(documents: DataFrame, column: str, likely) -> DataFrame:
+    """(digest, doc_id) of the passages and short lines whose ``column``, key or digest, may be in the filter ``likely``."""
 
-    def cut(batches):
+    def rows(batches):
         for batch in text_slices(batches):
-            phrases = Phrases(read_words(batch.column("text"), NOT_SPACE))
-            keep = ~phrases.again if likely is None else likely.value.may_hold(phrases.digest)
-            number = np.arange(len(keep)) - phrases.first[phrases.text]
+            found = Passages(read_words(batch.column("text"), NOT_SPACE))
+            keep = np.flatnonzero(likely.value.may_hold(getattr(found, column)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(phrases.digest[keep]), batch.column("doc_id").take(pa.array(phrases.text[keep])),
-                 pa.array(number[keep].astype(np.int32))], ["digest", "doc_id", "phrase"])
+                [pa.array(found.digest[keep]), batch.column("doc_id").take(pa.array(found.text[keep]))], ["digest", "doc_id"])
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "digest long, doc_id long")
+
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "digest long, doc_id long, phrase int")
+def in_several(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` that several documents have, with the smallest of their ids as ``keeper``."""
+    return materialize(rows.groupBy(column).agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+                       .where("keeper != last").drop("last"))
 
 
-def repeated_phrases(documents: DataFrame) -> DataFrame:
-    """Per document the numbers of the phrases that a document with a smaller id holds too."""
-    keepers = materialize(phrase_rows(documents).groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-                          .where("keeper != last").drop("last"))
-    found = phrase_rows(documents, broadcast_filter(keepers, "digest")).join(keepers, "digest").where("doc_id != keeper")
-    return found.groupBy("doc_id").agg(F.collect_list("phrase").alias("repeated"))
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Per document the digests of the passages and short lines that a document with a smaller id holds too."""
+    keys = in_several(passage_keys(documents), "key")
+    keepers = in_several(passage_rows(documents, "key", broadcast_filter(keys, "key")), "digest")
+    found = passage_rows(documents, "digest", broadcast_filter(keepers, "digest")).join(keepers, "digest").where("doc_id != keeper")
+    return found.groupBy("doc_id").agg(F.collect_list("digest").alias("repeated"))
 
 
-def removable_runs(phrases: Phrases, at: int, repeated: np.ndarray) -> list[tuple[int, int]]:
-    """First and last phrase (exclusive) of the runs to remove from the text whose phrases begin at ``at``."""
-    edges = at + np.flatnonzero(np.diff(np.concatenate(([0], repeated.astype(np.int8), [0]))))
+def removable_runs(repeated: np.ndarray, new_line: np.ndarray) -> list[tuple[int, int]]:
+    """First and last word (exclusive) of the runs to remove; ``new_line`` tells for each word, and the end, if a line begins there."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], repeated.astype(np.int8), [0]))))
     runs = []
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()):
-        if phrases.end[b - 1] - phrases.begin[a] >= RUN_WORDS:
+        if b - a >= RUN_WORDS:
             runs.append((a, b))
             continue
         # Otherwise only the whole lines in the run.
-        starts = [i for i in range(a, b) if phrases.line_start[i]]
-        for i, s in enumerate(starts):
-            e = starts[i + 1] if i + 1 < len(starts) else b
-            if phrases.line_end[e - 1] and phrases.end[e - 1] - phrases.begin[s] >= LINE_WORDS:
-                runs.append((s, e))
+        starts = (a + np.flatnonzero(new_line[a : b + 1])).tolist()
+        runs += [(s, e) for s, e in zip(starts[:-1], starts[1:]) if e - s >= LINE_WORDS]
     return runs
 
 
@@ -107,22 +153,21 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` without repeated passages, with the spans taken from the original text in ``removed``."""
     documents = documents.drop("removed")
     marks = free_name(documents, "repeated")
-    marked = documents.join(repeated_phrases(documents).withColumnRenamed("repeated", marks), "doc_id", "left")
+    marked = documents.join(repeated_passages(documents).withColumnRenamed("repeated", marks), "doc_id", "left")
     marked = marked.select(*documents.columns, marks)
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 
     def clean(batches):
         for batch in text_slices(batches):
-            phrases = Phrases(read_words(batch.column("text"), NOT_SPACE))
-            words = phrases.words
+            passages = Passages(read_words(batch.column("text"), NOT_SPACE))
+            words, first = passages.words, passages.firsts(passages.digest)
             texts, removed = batch.column("text").to_pylist(), []
-            for row, numbers in enumerate(batch.column(marks).to_pylist()):
-                a, b = phrases.first[row], phrases.first[row + 1]
-                repeated = phrases.again[a:b].copy()
-                repeated[numbers or []] = True
+            for row, digests in enumerate(batch.column(marks)):
+                elsewhere = digests.values.to_numpy() if digests.is_valid else np.zeros(0, np.int64)
+                a, b = words.first[row], words.first[row + 1]
                 spans, parts, done, points = [], [], words.text_start[row], 0
-                for s, e in removable_runs(phrases, a, repeated):
-                    begin, end = words.start[phrases.begin[s]], words.end[phrases.end[e - 1] - 1]
+                for s, e in removable_runs(passages.repeated_words(row, elsewhere, first), passages.new_line[a : b + 1]):
+                    begin, end = words.start[a + s], words.end[a + e - 1]
                     start = points + _points(words.data[done:begin])
                     points = start + _points(words.data[begin:end])
                     spans.append({"start": start, "end": points})
