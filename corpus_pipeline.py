@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailcover.functions.frames import materialize
 from trailcover.llm import decontaminate, jaccard_join, pieces, secret_scan, toxicity
 from trailcover.llm.queries import TOXIC_FROM, piece_model_path, read_table
 from trailcover.llm.samples import free_name
@@ -27,9 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates (five-word shingles, similarity 0.8)."""
-    groups = jaccard_join.near_duplicate_groups(docs, size=5, threshold=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near-duplicates (five-word shingles, similarity 0.8): that with the smallest id.
+
+    Rows count as documents of their own, also if their ids are equal or null; a
+    row without an id stays only if no other of its group has one.
+    """
+    row = free_name(docs, "row")
+    # Stored, as the numbers may differ each time they are computed.
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = jaccard_join.near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"), size=5, threshold=80)
+    members = rows.select(row, F.col("doc_id").alias("id")).join(groups.withColumnRenamed("doc_id", row), row)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", row)).alias("first"))
+    return rows.join(first.select(F.col("first")[row].alias(row)), row, "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
