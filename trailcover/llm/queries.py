@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcover.llm import (decontaminate, html_text, jaccard_join, language_id, pieces, repeats, secret_scan, topk_search,
-                            toxicity, warc)
+from trailcover.llm import (byte_pairs, decontaminate, html_text, jaccard_join, language_id, pieces, repeats, secret_scan,
+                            token_links, topk_search, toxicity, warc)
 from trailcover.session import ensure_checkpoint_dir
 from trailcover.sources.tables import table_path
 
 TOXIC_FROM = 0.7
 PIECE_MODEL = "piece_bpe_32k.model"
+PAIR_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +26,10 @@ def piece_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
 
 
+def pair_vocabulary_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], PAIR_VOCABULARY)
+
+
 def id_remainder(n: int) -> F.Column:
     """CRC-32 of the document id as text, modulo ``n``: the fold that a document belongs to."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(n))
@@ -97,3 +102,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector."""
     return topk_search.exact_top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def token_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's tokens, and the digest of what they decode to."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    coded = byte_pairs.encode_pairs(documents, pair_vocabulary_path()).drop("text")
+    return byte_pairs.decode_pairs(coded, pair_vocabulary_path()).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how common their links are."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_links.align_tokens(documents, pair_vocabulary_path(), piece_model_path())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_links.count_links(aligned.withColumn("groups", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

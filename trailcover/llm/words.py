@@ -133,3 +133,39 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(a, b - a)
+
+
+def list_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES // 4) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the lists of a slice hold about ``most`` values, or one longer list."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        size = pc.fill_null(pc.list_value_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        part = (np.cumsum(size, dtype=np.int64) - size) // most
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            yield batch.slice(a, b - a)
+
+
+def join_spans(ids: pa.Array, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
+    """The bytes that each list of ids stands for, where an id means ``data[start:start + length]``.
+
+    Ids that are null or out of range stand for nothing; a null list counts as an empty one.
+    """
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    flat = pc.fill_null(ids.flatten(), -1).to_numpy(zero_copy_only=False)
+    # Unknown ids take the entry behind the last, which is empty.
+    flat = np.where((flat >= 0) & (flat < len(length)), flat, len(length))
+    start, size = np.append(start, 0), np.append(length, 0)[flat]
+    ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))]
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(gather_runs(data, start[flat], size))])
+
+
+def join_texts(ids: pa.Array, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
+    """``join_spans`` as text; bytes that are not UTF-8 become U+FFFD, and a null list gives null."""
+    raw = join_spans(ids, data, start, length)
+    try:
+        texts = raw.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        texts = pa.array([x.decode("utf-8", "replace") for x in raw.to_pylist()], pa.large_string())
+    return pc.if_else(ids.is_null(), pa.scalar(None, pa.large_string()), texts)
