@@ -46,6 +46,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean(right) > 0.95 and [r.toxicity for r in scored[-3:]] == [0, 0, 0]
 
 
+def test_toxicity_learns_from_a_table(spark):
+    # Made-up texts; "vile" stands for an abusive word.
+    rows = [(i, f"word{i % 7} other{i % 5} thing " + ("vile" if i % 3 == 0 else "fine")) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(0, 300, 2)] + [(1, None)], "doc_id long, toxic int")
+    documents = spark.createDataFrame([*rows, (None, "vile"), (400, None)], "doc_id long, text string")
+    net = toxicity.learn_toxicity(documents, labels)
+    scored = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(documents, net).collect()}
+    assert all((scored[i] >= 0.7) == (i % 3 == 0) for i in range(1, 300, 2))
+    assert scored[400] == 0 and scored[None] >= 0.7
+
+
 def test_languages(spark):
     samples = {"en": "the cat and the dog were out with that other one when it was dark",
                "de": "der hund und die katze waren nicht im haus als es schon dunkel wurde",

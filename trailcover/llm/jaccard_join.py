@@ -167,17 +167,10 @@ def meeting_lists(sets: DataFrame, boundary: int, threshold: int) -> DataFrame:
 def linked_pairs(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) of nodes whose sets overlap enough."""
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
-
-    def compare(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a_set"), batch.column("b_set")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * common >= threshold * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long")
+    # common / (both - common) >= threshold / 100, with the costly intersection named once.
+    enough = (100 + threshold) * F.size(F.array_intersect("a_set", "b_set")) >= threshold * (F.size("a_set") + F.size("b_set"))
+    # Rows go through one at a time, so the memory needed is that of two sets.
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(enough).select("a", "b")
 
 
 def _pairs_left(lists: DataFrame) -> float:
@@ -248,10 +241,10 @@ def near_duplicate_groups(documents: DataFrame, size: int = 4, threshold: int =
     def pack(ids, nodes, sets, new):
         keep = new[wanted.value.may_hold(nodes[new].view(np.uint64))]
         bits = np.array([sketch(sets[i]) for i in keep], np.int64).reshape(-1, len(SKETCH))
-        return {"node": pa.array(nodes[keep]), "shingles": pa.array([sets[i].tobytes() for i in keep], pa.binary())} | {
+        return {"node": pa.array(nodes[keep]), "shingles": pa.array([sets[i].view(np.int64) for i in keep], pa.list_(pa.int64()))} | {
             name: pa.array(column) for name, column in zip(SKETCH, bits.T)}
 
-    schema = "node long, shingles binary, " + ", ".join(f"{c} long" for c in SKETCH)
+    schema = "node long, shingles array<long>, " + ", ".join(f"{c} long" for c in SKETCH)
     sets = materialize(text_sets(documents, pack, schema, size).dropDuplicates(["node"]))
     first = candidates.select("node", F.transform(F.slice("keys", 1, MET_KEYS), lambda k: k["key"]).alias("first"))
     sketches = sets.select("node", *SKETCH).join(first, "node")

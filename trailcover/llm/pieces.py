@@ -23,13 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from trailcover.llm.samples import schema_with
-from trailcover.llm.words import gather_runs, span_hash, text_bytes, text_slices
+from trailcover.llm.words import gather_runs, join_texts, list_slices, span_hash, text_bytes, text_slices
 
 MARKER = "▁"
 SPACE = 0x20
 # Kinds of pieces in a model file.
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 BPE_MODEL = 2
+# A search over new words takes some 250 bytes of memory for each byte of text.
+SLICE_BYTES = 1 << 19
 # What a character without a piece costs beyond the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
@@ -210,13 +212,14 @@ def best_pieces(model: PieceModel, data: np.ndarray, start: np.ndarray, end: np.
 class SolvedWords:
     """Pieces of words met before, by word hash; started afresh when it has grown large."""
 
-    def __init__(self, model: PieceModel, most: int = 1_000_000):
+    def __init__(self, model: PieceModel, most: int = 500_000):
         self.model, self.most = model, most
         self.clear()
 
     def clear(self) -> None:
         self.hash = np.zeros(0, np.uint64)
-        self.begin = self.count = self.ids = np.zeros(0, np.int64)
+        self.begin = self.count = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
 
     def look_up(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray
                 ) -> tuple[np.ndarray, np.ndarray]:
@@ -229,7 +232,7 @@ class SolvedWords:
         self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(count) - count)
         self.count = np.insert(self.count, at, count)
         self.hash = np.insert(self.hash, at, hashes[new])
-        self.ids = np.concatenate((self.ids, ids))
+        self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
         at = np.searchsorted(self.hash, hashes)
         return self.begin[at], self.count[at]
 
@@ -259,20 +262,8 @@ def encode_batch(solved: SolvedWords, texts: pa.Array) -> pa.Array:
 
 def decode_batch(model: PieceModel, ids: pa.Array) -> pa.Array:
     """The text of each list of piece ids."""
-    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-    flat = pc.fill_null(ids.flatten(), -1).to_numpy(zero_copy_only=False)
-    known = (flat >= 0) & (flat < len(model.text_length))
-    flat = np.where(known, flat, 0)
-    length = np.where(known, model.text_length[flat], 0)
-    data = gather_runs(model.text, model.text_start[flat], length)
-    ends = np.concatenate(([0], np.cumsum(length)))[np.concatenate(([0], np.cumsum(counts)))]
-    raw = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
-    try:
-        texts = raw.cast(pa.large_string())
-    except pa.ArrowInvalid:
-        texts = pa.array([x.decode("utf-8", "replace") for x in raw.to_pylist()], pa.large_string())
-    texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
-    return pc.if_else(ids.is_null(), pa.scalar(None, pa.large_string()), texts).cast(pa.string())
+    texts = join_texts(ids, model.text, model.text_start, model.text_length)
+    return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts).cast(pa.string())
 
 
 def encode_pieces(documents: DataFrame, model_path: str, column: str = "text", out: str = "piece_ids") -> DataFrame:
@@ -281,7 +272,7 @@ def encode_pieces(documents: DataFrame, model_path: str, column: str = "text", o
 
     def encode(batches):
         solved = SolvedWords(model.value)
-        for batch in text_slices(batches, column):
+        for batch in text_slices(batches, column, SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, encode_batch(solved, batch.column(column))],
                                              [*batch.schema.names, out])
 
@@ -294,7 +285,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, column: str = "piece_ids"
     model = encoded.sparkSession.sparkContext.broadcast(read_model(model_path))
 
     def decode(batches):
-        for batch in batches:
+        for batch in list_slices(batches, column):
             yield pa.RecordBatch.from_arrays([*batch.columns, decode_batch(model.value, batch.column(column))],
                                              [*batch.schema.names, out])
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailcover.llm.samples import labelled_sample, schema_with
 from trailcover.llm.words import ALPHANUMERIC, BASE, Words, gather_runs, read_words, text_slices
@@ -277,7 +278,8 @@ def text_scores(net: dict, texts: pa.Array) -> np.ndarray:
 def learn_toxicity(documents: DataFrame, labels: DataFrame, per_label: dict[int, int] = PER_LABEL) -> dict[str, np.ndarray]:
     """Fit on about ``per_label`` texts by value of ``labels.toxic``."""
     chosen = labelled_sample(labels, "doc_id", "toxic", per_label).select("doc_id", "toxic")
-    sample = documents.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
+    # No more labels than ``per_label`` allows, so they go to the texts.
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
     return fit_network(sample.column("text").combine_chunks(), sample.column("toxic").to_numpy().astype(np.float32))
 
 
