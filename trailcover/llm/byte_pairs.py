@@ -175,10 +175,10 @@ class PairEncoder:
             pieces = self.marks.split(text or "") if self.marks else [text or ""]
             # Added tokens stand at the odd places; each is a word of its own.
             parts.append([w for i, p in enumerate(pieces) for w in ([(p,)] if i % 2 else split_words(p))])
-        new = {w for words in parts for w in words} - self.known.keys()
+        new = set().union(*parts) - self.known.keys()
         if self.size > self.most:
             self.known, self.size = {}, 0
-            new = {w for words in parts for w in words}
+            new = set().union(*parts)
         plain = [w for w in new if isinstance(w, str)]
         raw = [w.encode() for w in plain]
         self.known.update(zip(plain, merge_words(self.vocabulary, self.rank_of, raw)))

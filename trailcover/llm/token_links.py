@@ -78,29 +78,35 @@ class Links(NamedTuple):
     groups: pa.Array
 
 
-def link_tokens(ids: list[list[list[int]]], lengths: list[np.ndarray]) -> Links:
-    """Link the tokens of texts that are encoded in two ways; ``lengths`` are the bytes of each id."""
-    flat = [np.fromiter((i for text in side for i in text), np.int64) for side in ids]
-    sizes = [np.array([len(text) for text in side], np.int64) for side in ids]
-    end = [np.cumsum(length[i]) for i, length in zip(flat, lengths)]
-    text_end = np.concatenate(([0], end[0]))[np.cumsum(sizes[0])] if len(sizes[0]) else end[0]
+def link_tokens(ids: list[np.ndarray], sizes: list[np.ndarray], lengths: list[np.ndarray]) -> Links:
+    """Link the tokens of texts that are encoded in two ways.
+
+    ``ids`` are all tokens of each side, ``sizes`` how many each text has, ``lengths`` the bytes of each id.
+    """
+    end = [np.cumsum(length[i]) for i, length in zip(ids, lengths)]
+    # Whether a token of each side ends at a byte, and how many have ended before it.
+    ends_at = np.zeros((2, int(end[0][-1]) + 1 if len(end[0]) else 1), bool)
+    for side, places in zip(ends_at, end):
+        side[places] = True
+    before = [np.cumsum(side, dtype=np.int32) - side for side in ends_at]
     # Between two neighbouring ends there is one token of each side; every link has one such stretch.
-    ends = np.union1d(*end)
-    both = np.intersect1d(*end, assume_unique=True)
-    a, b = (i[np.searchsorted(e, ends)] for i, e in zip(flat, end))
+    ends, both = np.flatnonzero(ends_at[0] | ends_at[1]), ends_at[0] & ends_at[1]
+    text_end = np.concatenate(([0], end[0]))[np.cumsum(sizes[0])]
+    is_last = np.zeros(len(both), bool)
+    is_last[text_end] = True
 
     # Groups as text: tokens of A, then those of B.  Each token brings the separator behind it.
-    group = [np.searchsorted(both, e) for e in end]
-    order = np.argsort(np.concatenate((2 * group[0], 2 * group[1] + 1)), kind="stable")
-    last = [np.isin(e, both, assume_unique=True) for e in end]
-    mark = np.concatenate((np.where(last[0], 1, 0), np.where(last[1], np.where(np.isin(end[1], text_end), 3, 2), 0)))[order]
-    tokens = pc.binary_join_element_wise(pa.array(np.concatenate(flat)[order]).cast(pa.string()), pa.array(SEPARATORS).take(pa.array(mark)), "")
+    group = np.cumsum(both, dtype=np.int32) - both
+    order = np.argsort(np.concatenate((2 * group[end[0]], 2 * group[end[1]] + 1)), kind="stable")
+    mark = np.concatenate((both[end[0]].astype(np.int8), both[end[1]] * (2 + is_last[end[1]].astype(np.int8))))[order]
+    tokens = pc.binary_join_element_wise(pa.array(np.concatenate(ids)[order]).cast(pa.string()), pa.array(SEPARATORS).take(pa.array(mark)), "")
     cuts = np.concatenate(([0], np.cumsum(sizes[0] + sizes[1])))
     groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), tokens), "")
 
-    per_text = lambda places: np.bincount(np.searchsorted(text_end, places), minlength=len(text_end))
-    # Texts without tokens end where the one before ends; they are the later of equal ends and get nothing.
-    return Links(np.searchsorted(text_end, ends), a, b, [*sizes, per_text(both), per_text(ends)], groups)
+    # A text without tokens ends where the one before ends, and gets nothing.
+    per_text = lambda places: np.diff(np.searchsorted(places, text_end, side="right"), prepend=0)
+    counts = [*sizes, per_text(np.flatnonzero(both)), per_text(ends)]
+    return Links(np.repeat(np.arange(len(text_end)), counts[3]), ids[0][before[0][ends]], ids[1][before[1][ends]], counts, groups)
 
 
 def postings(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[pa.Array]:
@@ -140,13 +146,15 @@ class _Aligner:
         texts = [t or "" for t in texts.to_pylist()]
         spaced = [" " + t if t else "" for t in texts]
         # The piece vocabulary puts the space before a text itself.
-        ids = [self.pairs.encode(spaced), self.pieces.encode(texts, num_threads=1)]
-        whole = np.ones(len(texts), bool)
+        ids = [pa.array(side, pa.list_(pa.int32())) for side in (self.pairs.encode(spaced), self.pieces.encode(texts, num_threads=1))]
+        whole, want = np.ones(len(texts), bool), pa.array([t.encode() for t in spaced], pa.large_binary())
         for side, token in zip(ids, self.bytes):
-            same = pc.equal(join_spans(pa.array(side, pa.list_(pa.int32())), *token), pa.array([t.encode() for t in spaced], pa.large_binary()))
-            whole &= same.to_numpy(zero_copy_only=False)
-        ids = [[tokens if ok else [] for tokens, ok in zip(side, whole)] for side in ids]
-        return link_tokens(ids, [token.length for token in self.bytes])
+            whole &= pc.equal(join_spans(side, *token), want).to_numpy(zero_copy_only=False)
+        ids = [side if whole.all() else side.filter(pa.array(whole)) for side in ids]
+        sizes = [np.zeros(len(texts), np.int64) for _ in ids]
+        for size, side in zip(sizes, ids):
+            size[whole] = pc.list_value_length(side).to_numpy()
+        return link_tokens([side.flatten().to_numpy().astype(np.int64) for side in ids], sizes, [token.length for token in self.bytes])
 
 
 def _align_batches(batches, aligner: _Aligner, schema: pa.Schema):
