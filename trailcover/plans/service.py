@@ -15,6 +15,8 @@ route_stats          covered metres per athlete and route
 processed_pairs      what this run processed, with outcomes
 rejected_events      events that this run did not apply, with the reason
 event_progress       the last event that is applied
+waiting_events, waiting_activities, waiting_athletes
+                     creates that wait for their document (see ``event_log``)
 """
 
 from __future__ import annotations
@@ -28,15 +30,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcover.functions.frames import materialize
-from trailcover.operators import changes, coverage, docs, events, ledger
+from trailcover.operators import changes, coverage, ledger
 from trailcover.plans import jobs
 from trailcover.plans.coverage import CoverageRun
-from trailcover.schemas import ACTIVITY_COLUMNS, PROCESSING_COLUMNS
+from trailcover.plans.event_log import Waiting, apply_log
+from trailcover.schemas import PROCESSING_COLUMNS
 from trailcover.sources.tables import scan_table, table_path
 from trailcover.streaming.state import new_job_folder
 
 PAIR = ["activity_id", "route_id"]
 KEY = ["athlete_id", "route_id"]
+WAITING = ["waiting_events", "waiting_activities", "waiting_athletes"]
 DERIVED = ["relevant_activities", "intersections", "route_sections", "route_stats"]
 
 
@@ -103,8 +107,8 @@ def process_pairs(out: str, activities: DataFrame, athletes: DataFrame, routes:
 
 
 def rejected_events(classified: DataFrame, enriched: DataFrame) -> DataFrame:
-    """Events that are not applied, with their bodies and the reason."""
-    unusable = enriched.where("status != 'ok'").select("seq", F.col("status").alias("reason"))
+    """Events that are not applied, with their bodies and the reason; creates without a document wait instead."""
+    unusable = enriched.where("status NOT IN ('ok', 'no_document')").select("seq", F.col("status").alias("reason"))
     return (classified.where("reject_reason IS NOT NULL").select("seq", "body", F.col("reject_reason").alias("reason"))
             .unionByName(classified.select("seq", "body").join(unusable, "seq")))
 
@@ -123,31 +127,30 @@ def catch_up(spark: SparkSession, snapshot: str, log: str, out: str, as_of: date
     raw = scan_table(spark, log, "webhook_events")
     raw = raw if last is None else raw.where(F.col("seq") > last)
 
-    # The event log.
-    classified = materialize(events.classify_events(events.parse_events(raw)))
-    created = classified.where("action = 'create_activity'").select(F.col("object_id").alias("activity_id"))
-    documents = scan_table(spark, log, "activity_docs").join(created, "activity_id", "left_semi")
-    enriched = materialize(docs.enrich_creates(classified, docs.parse_documents(documents), athletes))
-    after = changes.apply_events(stored, athletes, classified, enriched)
-    activities = write_table(out, "activities", after["activities"].select(*ACTIVITY_COLUMNS))
-    write_table(out, "rejected_events", rejected_events(classified, enriched))
+    # The event log, with the creates that have waited for their documents.
+    kept = [derived_table(spark, snapshot, name) for name in WAITING]
+    run = apply_log(stored, athletes, raw, scan_table(spark, log, "activity_docs"), None if None in kept else Waiting(*kept))
+    activities = write_table(out, "activities", run.activities)
+    write_table(out, "rejected_events", rejected_events(run.classified, run.enriched))
+    for name, rows in zip(WAITING, run.waiting):
+        write_table(out, name, rows)
     routes = write_table(out, "routes", routes)
 
     # The ledger: pairs of removed activities go, even where the id is created again.
-    removed = changes.removed_activities(stored, athletes, classified)
+    removed = changes.removed_activities(run.before, run.athletes_before, run.classified)
     queue = (queue.join(removed.select(F.col("id").alias("activity_id")), "activity_id", "left_anti")
              .join(activities.select(F.col("id").alias("activity_id")), "activity_id", "left_semi").select(*PROCESSING_COLUMNS))
     new = ledger.seed_ledger(queue, activities, routes, as_of)
     queue = materialize(queue.withColumn("queued", F.lit(False)).unionByName(new.withColumn("queued", F.lit(True))))
     todo = queue.where("NOT processed")
 
-    athletes = write_table(out, "athletes", after["athletes"])
+    athletes = write_table(out, "athletes", run.athletes)
     old = {name: derived_table(spark, snapshot, name) for name in DERIVED}
     first = old["route_sections"] is None
     found = process_pairs(out, activities, athletes, routes, queue, todo, as_of, None if first else old, queue if first else None)
     outcomes = found.outcomes.join(todo.select("id", "queued"), "id").dropDuplicates(PAIR)
     processed = write_table(out, "processed_pairs", outcomes.select(*PAIR, "queued", "outcome", "sections"))
-    write_table(out, "event_progress", raw.agg(F.coalesce(F.max("seq"), F.lit(last).cast("long")).alias("last_seq")))
+    write_table(out, "event_progress", raw.agg(F.greatest(F.max("seq"), F.lit(last).cast("long")).alias("last_seq")))
     return processed
 
 
