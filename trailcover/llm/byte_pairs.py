@@ -38,7 +38,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Larger than any id, so that a pair of ids is one number.
 PAIR = 1 << 24
 END = -1
-CACHED_BYTES = 16 << 20
+# Known words take some 25 bytes of memory for each byte of theirs.
+CACHED_BYTES = 6 << 20
 
 
 class PairVocabulary(NamedTuple):
@@ -160,6 +161,15 @@ def split_words(text: str) -> list[str]:
 class PairEncoder:
     """Encodes texts; words met before are looked up, until they take up ``most`` bytes."""
 
+    latest: tuple[tuple, PairEncoder] | None = None
+
+    @classmethod
+    def of_worker(cls, vocabulary: PairVocabulary, path: str, added: bool = True) -> PairEncoder:
+        """The worker process's encoder, which knows the words of its earlier tasks."""
+        if not cls.latest or cls.latest[0] != (path, added):
+            cls.latest = (path, added), cls(vocabulary, added)
+        return cls.latest[1]
+
     def __init__(self, vocabulary: PairVocabulary, added: bool = True, most: int = CACHED_BYTES):
         self.vocabulary, self.most, self.size = vocabulary, most, 0
         self.rank_of = dict(zip(vocabulary.pairs.tolist(), vocabulary.pair_rank.tolist()))
@@ -192,7 +202,7 @@ def encode_pairs(documents: DataFrame, path: str, column: str = "text", out: str
     vocabulary = documents.sparkSession.sparkContext.broadcast(read_vocabulary(path))
 
     def encode(batches):
-        encoder = PairEncoder(vocabulary.value, added)
+        encoder = PairEncoder.of_worker(vocabulary.value, path, added)
         for batch in text_slices(batches, column):
             ids = pa.array(encoder.encode(batch.column(column).to_pylist()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, out])

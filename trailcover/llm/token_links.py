@@ -135,11 +135,11 @@ def postings(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[pa.Array]:
 class _Aligner:
     """Encodes slices of texts on both sides and links them."""
 
-    def __init__(self, vocabulary: PairVocabulary, model: bytes, pieces: TokenBytes):
+    def __init__(self, path: str, vocabulary: PairVocabulary, model: bytes, pieces: TokenBytes):
         import sentencepiece
 
         self.bytes = [TokenBytes(vocabulary.text, vocabulary.text_start, vocabulary.text_length), pieces]
-        self.pairs = PairEncoder(vocabulary, added=False)
+        self.pairs = PairEncoder.of_worker(vocabulary, path, added=False)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
 
     def links(self, texts: pa.Array) -> Links:
@@ -201,7 +201,7 @@ def align_tokens(documents: DataFrame, pair_path: str, piece_path: str) -> DataF
     schema = StructType([*StructType.fromDDL("block long").fields, StructField("document", rows.schema["document"].dataType),
                          *StructType.fromDDL(DOCUMENT).fields, *StructType.fromDDL(POSTING).fields])
     arrow = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: _align_batches(batches, _Aligner(*shared.value), arrow), schema)
+    return rows.mapInArrow(lambda batches: _align_batches(batches, _Aligner(pair_path, *shared.value), arrow), schema)
 
 
 def _return_scores(documents: pa.Table, scored: pa.Table) -> pa.Table:
