@@ -107,8 +107,8 @@ def pair_places(vocabulary: PairVocabulary, symbol: np.ndarray) -> dict[int, lis
     return {r: place[a:b] for r, a, b in zip(rank[first].tolist(), first.tolist(), [*first[1:].tolist(), len(place)])}
 
 
-def merge_words(vocabulary: PairVocabulary, rank_of: dict[int, int], words: list[bytes]) -> list[list[int]]:
-    """The ids of each word; ``rank_of`` holds the vocabulary's pairs."""
+def merge_words(vocabulary: PairVocabulary, rank_of: dict[int, int], words: list[bytes]) -> list[bytes]:
+    """The ids of each word as 32-bit numbers; ``rank_of`` holds the vocabulary's pairs."""
     # All words in one row of symbols, each with an end mark.
     ends = np.cumsum([len(w) for w in words], dtype=np.int64)
     row = np.insert(vocabulary.byte_ids[np.frombuffer(b"".join(words), np.uint8)], ends, END)
@@ -140,8 +140,8 @@ def merge_words(vocabulary: PairVocabulary, rank_of: dict[int, int], words: list
     row = np.array(symbol, np.int64)
     kept = np.flatnonzero(row != END)
     # The end mark of word n stands n places after its last byte.
-    cuts = [0, *np.searchsorted(kept, ends + np.arange(len(ends))).tolist()]
-    ids = row[kept].tolist()
+    cuts = [0, *(4 * np.searchsorted(kept, ends + np.arange(len(ends)))).tolist()]
+    ids = row[kept].astype(np.int32).tobytes()
     return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
@@ -173,13 +173,13 @@ class PairEncoder:
     def __init__(self, vocabulary: PairVocabulary, added: bool = True, most: int = CACHED_BYTES):
         self.vocabulary, self.most, self.size = vocabulary, most, 0
         self.rank_of = dict(zip(vocabulary.pairs.tolist(), vocabulary.pair_rank.tolist()))
-        self.known: dict[str | tuple, list[int]] = {}
+        self.known: dict[str | tuple, bytes] = {}
         self.added = vocabulary.added if added else {}
         # The longest of several that begin at one place counts.
         names = sorted(self.added, key=len, reverse=True)
         self.marks = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
         parts = []
         for text in texts:
             pieces = self.marks.split(text or "") if self.marks else [text or ""]
@@ -192,9 +192,12 @@ class PairEncoder:
         plain = [w for w in new if isinstance(w, str)]
         raw = [w.encode() for w in plain]
         self.known.update(zip(plain, merge_words(self.vocabulary, self.rank_of, raw)))
-        self.known.update({w: [self.added[w[0]]] for w in new if isinstance(w, tuple)})
+        self.known.update({w: np.int32(self.added[w[0]]).tobytes() for w in new if isinstance(w, tuple)})
         self.size += sum(map(len, raw))
-        return [list(itertools.chain.from_iterable(map(self.known.__getitem__, words))) for words in parts]
+        # Ids stay packed, so that no Python number is made for each token.
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
 def encode_pairs(documents: DataFrame, path: str, column: str = "text", out: str = "token_ids", added: bool = True) -> DataFrame:
@@ -204,7 +207,7 @@ def encode_pairs(documents: DataFrame, path: str, column: str = "text", out: str
     def encode(batches):
         encoder = PairEncoder.of_worker(vocabulary.value, path, added)
         for batch in text_slices(batches, column):
-            ids = pa.array(encoder.encode(batch.column(column).to_pylist()), pa.list_(pa.int32()))
+            ids = encoder.encode(batch.column(column).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, out])
 
     documents = documents.drop(out) if out != column else documents

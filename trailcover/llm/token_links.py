@@ -146,7 +146,7 @@ class _Aligner:
         texts = [t or "" for t in texts.to_pylist()]
         spaced = [" " + t if t else "" for t in texts]
         # The piece vocabulary puts the space before a text itself.
-        ids = [pa.array(side, pa.list_(pa.int32())) for side in (self.pairs.encode(spaced), self.pieces.encode(texts, num_threads=1))]
+        ids = [self.pairs.encode(spaced), pa.array(self.pieces.encode(texts, num_threads=1), pa.list_(pa.int32()))]
         whole, want = np.ones(len(texts), bool), pa.array([t.encode() for t in spaced], pa.large_binary())
         for side, token in zip(ids, self.bytes):
             whole &= pc.equal(join_spans(side, *token), want).to_numpy(zero_copy_only=False)
