@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from trailcover.functions.frames import explode_computed, materialize, where_computed
 from trailcover.functions.tracks import GRID_UNITS_PER_DEG, dedupe_vertices, explode_segments
-from trailcover.operators.grid import (CELL_DEG, boxes_overlap, broadcast_if_small, first_shared_cell,
-                                       with_padded_bbox, with_segment_cells)
+from trailcover.operators.grid import (CELL_DEG, boxes_overlap, broadcast_if_small, with_padded_bbox,
+                                       with_segment_cells)
 from trailcover.operators.relevance import PAD_MARGIN_M
 
+# The finest cells for finding self-intersections are CELL_DEG / 2 ** MAX_HALVINGS, about 9 m.
+MAX_HALVINGS = 7
+
 
 def _disc_sql(cx: str, cy: str, r: str) -> tuple[str, str]:
     """SQL text of the t-interval where |P0 + t d - C| <= r, clipped to [0, 1]."""
@@ -142,26 +145,39 @@ def self_nodes(segments: DataFrame, cell_deg: float = CELL_DEG):
 
     ``segments``: activity_id, seg_idx, x0, y0, x1, y1 of the tracks to
     check.  Segment pairs are found with a grid self-join, so only nearby
-    segments are compared.  Orientation tests run on integer coordinates
-    (1e-5 degree units), which makes collinearity exact.
+    segments are compared.  Each track has cells as large as its segments are
+    long on average: a cell then holds few segments however dense the track is,
+    and there are about as many keys as segments.  Of segments between the same
+    two points, as in laps, only the first is compared with others; the rest
+    retrace it whole.  Orientation tests run on integer coordinates (1e-5 degree
+    units), which makes collinearity exact.
 
     Returns (nodes, removed): nodes has activity_id, s for every point
-    where a piece must end; removed has activity_id, r0, r1 for stretches
-    that retrace earlier ground and are dropped.
+    where a piece must end, unless it lies inside a removed stretch; removed has
+    activity_id, r0, r1 for stretches that retrace earlier ground and are dropped.
     """
-    s = with_segment_cells(segments, "cells", 1.0, cell_deg)
-    s = s.select("activity_id", "seg_idx", _i("x0").alias("X0"), _i("y0").alias("Y0"),
-                 _i("x1").alias("X1"), _i("y1").alias("Y1"), "cells", F.explode_outer("cells").alias("cell"))
+    track = Window.partitionBy("activity_id")
+    mean = F.avg(F.greatest(F.abs(F.col("x1") - F.col("x0")), F.abs(F.col("y1") - F.col("y0")))).over(track)
+    halvings = F.least(F.greatest(F.floor(F.log2(F.try_divide(F.lit(cell_deg), mean))), F.lit(0)), F.lit(MAX_HALVINGS))
+    ends = [F.struct(F.col(f"X{i}i").alias("x"), F.col(f"Y{i}i").alias("y")) for i in (0, 1)]
+    passes = Window.partitionBy("activity_id", F.least(*ends), F.greatest(*ends))
+    s = segments.select("*", (F.lit(cell_deg) / F.pow(F.lit(2.0), F.coalesce(halvings, F.lit(0)))).alias("edge"),
+                        *(_i(c).alias(f"{c.upper()}i") for c in ("x0", "y0", "x1", "y1")))
+    s = materialize(s.withColumn("first", F.when(ends[0] != ends[1], F.min("seg_idx").over(passes)).otherwise(F.col("seg_idx"))))
+    again = s.where("seg_idx > first")
+    s = with_segment_cells(s.where("seg_idx = first"), "cells", 1.0, "edge")
+    s = s.select("activity_id", "seg_idx", F.col("X0i").alias("X0"), F.col("Y0i").alias("Y0"),
+                 F.col("X1i").alias("X1"), F.col("Y1i").alias("Y1"), F.explode_outer("cells").alias("cell"))
     p = s.select([F.col(c).alias("p_" + c) if c not in ("activity_id", "cell") else F.col(c) for c in s.columns])
     q = s.select([F.col(c).alias("q_" + c) if c not in ("activity_id", "cell") else F.col(c) for c in s.columns])
-    j = (p.join(q, ["activity_id", "cell"])
-          .where(F.col("p_seg_idx") < F.col("q_seg_idx"))
-          .where(F.col("cell") == first_shared_cell("p_cells", "q_cells")))
+    j = p.join(q, ["activity_id", "cell"]).where(F.col("p_seg_idx") < F.col("q_seg_idx"))
     # Quick bounding-box rejection before the exact tests.
     j = j.where((F.least("p_X0", "p_X1") <= F.greatest("q_X0", "q_X1")) &
                 (F.least("q_X0", "q_X1") <= F.greatest("p_X0", "p_X1")) &
                 (F.least("p_Y0", "p_Y1") <= F.greatest("q_Y0", "q_Y1")) &
                 (F.least("q_Y0", "q_Y1") <= F.greatest("p_Y0", "p_Y1")))
+    # Two segments may share several cells.
+    j = j.drop("cell").dropDuplicates(["activity_id", "p_seg_idx", "q_seg_idx"])
 
     def o(ax, ay, bx, by, cx, cy):
         return f"(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
@@ -199,10 +215,12 @@ def self_nodes(segments: DataFrame, cell_deg: float = CELL_DEG):
     node_values = F.expr("flatten(array(" + ", ".join(
         f"CASE WHEN {cond} THEN array({', '.join(f'cast({v} as double)' for v in vals)}) "
         f"ELSE cast(array() as array<double>) END" for cond, vals in cand) + "))")
-    nodes = explode_computed(j, node_values, "s", keep=[F.col("activity_id")]).distinct()
+    whole = F.explode(F.expr("transform(array(first, first + 1, seg_idx, seg_idx + 1), s -> cast(s as double))"))
+    nodes = explode_computed(j, node_values, "s", keep=[F.col("activity_id")]).union(again.select("activity_id", whole)).distinct()
     overlap = F.col("overlap")
     jj, qa, qb = F.col("j"), F.col("qa"), F.col("qb")
-    removed = j.where(overlap).select("activity_id", (jj + qa).alias("r0"), (jj + qb).alias("r1"))
+    removed = j.where(overlap).select("activity_id", (jj + qa).alias("r0"), (jj + qb).alias("r1")).union(
+        again.select("activity_id", F.col("seg_idx").cast("double"), (F.col("seg_idx") + 1).cast("double")))
     removed = merge_touching(removed, ["activity_id"], "r0", "r1")
     return nodes, removed
 

@@ -25,9 +25,13 @@ def cell_key(cx: Column, cy: Column) -> Column:
     return cx * _CX_SCALE + (cy + _CY_OFFSET)
 
 
-def with_segment_cells(df: DataFrame, out: str, pad_m: float, cell_deg: float = CELL_DEG,
+def with_segment_cells(df: DataFrame, out: str, pad_m: float, cell_deg: float | str = CELL_DEG,
                        x0: str = "x0", y0: str = "y0", x1: str = "x1", y1: str = "y1") -> DataFrame:
-    """Add column ``out``: cell keys covering each segment padded by ``pad_m`` metres."""
+    """Add column ``out``: cell keys covering each segment padded by ``pad_m`` metres.
+
+    ``cell_deg`` may name a column with the cell edge; keys then only compare
+    among rows with the same edge.
+    """
     pad_lat = pad_m / MIN_M_PER_DEG_LAT
     cols = [f"`{c}`" for c in df.columns]
     df = df.selectExpr(
