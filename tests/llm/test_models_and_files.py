@@ -98,6 +98,15 @@ def test_archives(spark, tmp_path, least):
     assert warc.store_and_read(table.limit(0), str(tmp_path / "none")).count() == 0
 
 
+def test_archives_of_repeated_and_missing_ids(spark, tmp_path):
+    pages = [(1, "u", "same"), (1, "u", "same"), (1, "u", "other"), (5, "u", "same"), (5, "u", "same"), (None, "u", "same"), (None, "u", None)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = warc.store_and_read(table, str(tmp_path / "archives")).collect()
+    assert sorted(((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in found)) == [
+        (0, "response", 0, 0), (0, "response", 0, 4), (1, "response", 0, 5), (1, "revisit", 5, 4), (1, "revisit", 5, 4),
+        (5, "response", 0, 4), (5, "response", 0, 4)]
+
+
 def test_exact_search(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "BLOCK_ROWS", 40)
     draw = np.random.default_rng(4)

@@ -8,7 +8,8 @@ goes by that index, so any record can be read alone.
 
 Pages with equal payloads are stored once: the page with the largest id is the
 response, the others revisit it.  Payloads under ``least_revisit`` bytes are
-always responses.  A null page text is an empty payload.
+always responses.  A null page text is an empty payload.  Repeated rows have a
+record each, also if they agree in all columns.
 
 Files are reached through Arrow's file systems, so the folder may be any
 storage that all executors share.  Every attempt of a task writes files of its
@@ -26,13 +27,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailcover.functions.frames import materialize
 
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORD_ID = "urn:page:"
+# Stands for the id of a page that has none.
+NO_ID = "none"
 READ_BYTES = 1 << 20
 # A new file is begun beyond so many bytes of records, so that one task can normalise any file.
 FILE_BYTES = 256 << 20
@@ -46,20 +49,27 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri))
 
 
+def payload_digest() -> Column:
+    """SHA-1 of a page's payload."""
+    return F.unhex(F.sha1(F.coalesce("html", F.lit(""))))
+
+
 def find_revisits(pages: DataFrame, least_revisit: int = 0) -> DataFrame:
-    """(page_id, refers_to) of the pages whose payload a page with a larger id holds too."""
-    payload = F.coalesce("html", F.lit(""))
-    digests = pages.where(F.octet_length(payload) >= least_revisit).select(
-        F.col("page_id").cast("long"), F.unhex(F.sha1(payload)).alias("digest"))
+    """(page_id, digest, refers_to), once each, for payloads that a page with a larger id holds too.
+
+    Of several rows with the largest id all are responses, as are rows without an id.
+    """
+    long_enough = F.octet_length(F.coalesce("html", F.lit(""))) >= least_revisit
+    digests = pages.where(long_enough).select(F.col("page_id").cast("long"), payload_digest().alias("digest"))
     repeated = materialize(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
                            .where("n > 1").drop("n"))
-    return digests.join(repeated, "digest").where("page_id != refers_to").select("page_id", "refers_to")
+    return digests.join(repeated, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
-def format_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def format_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One archive record; a revisit has no block but states its payload's digest and length."""
     head = [("WARC-Type", "response" if refers_to is None else "revisit"),
-            ("WARC-Record-ID", f"<{RECORD_ID}{page_id}>"), ("WARC-Date", date),
+            ("WARC-Record-ID", f"<{RECORD_ID}{NO_ID if page_id is None else page_id}>"), ("WARC-Date", date),
             ("WARC-Target-URI", re.sub(r"[\x00-\x20]+", " ", url or "").strip()),
             ("WARC-Payload-Digest", "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()),
             ("Payload-Length", str(len(payload)))]
@@ -77,7 +87,8 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0,
                    date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write pages (page_id, url, html) to archives under ``folder``; returns their paths."""
     revisits = find_revisits(pages, least_revisit)
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html").join(revisits, "page_id", "left")
+    rows = pages.select(F.col("page_id").cast("long"), "url", "html", payload_digest().alias("digest"))
+    rows = rows.join(revisits, ["page_id", "digest"], "left")
 
     def write(batches):
         store, top = open_folder(folder)
@@ -180,7 +191,8 @@ def parse_record(record: bytes) -> dict:
     """The fields of one record; digest and length of a response are taken from its payload."""
     head, _, block = record.partition(b"\r\n\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in head.decode().split("\r\n")[1:])}
-    number = lambda key: int(fields[key].strip("<>").removeprefix(RECORD_ID)) if key in fields else None
+    name = lambda key: fields.get(key, NO_ID).strip("<>").removeprefix(RECORD_ID)
+    number = lambda key: None if name(key) == NO_ID else int(name(key))
     row = {"page_id": number("warc-record-id"), "refers_to": number("warc-refers-to"), "record_type": fields["warc-type"],
            "url": fields["warc-target-uri"], "payload": None, "payload_bytes": int(fields["payload-length"]),
            "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:")}
