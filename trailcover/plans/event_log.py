@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trailcover.functions.frames import materialize
 from trailcover.operators import changes, docs, events, ledger
+from trailcover.operators.grid import broadcast_if_small
 from trailcover.plans import jobs
 from trailcover.schemas import ACTIVITY_COLUMNS
 
@@ -53,7 +54,7 @@ def apply_log(stored: DataFrame, athletes: DataFrame, raw: DataFrame, documents:
         athletes = athletes.union(waiting.athletes).distinct()
     classified = materialize(events.classify_events(events.parse_events(raw)))
     created = classified.where("action = 'create_activity'").select(F.col("object_id").alias("activity_id"))
-    parsed = docs.parse_documents(documents.join(created, "activity_id", "left_semi"))
+    parsed = docs.parse_documents(documents.join(broadcast_if_small(created, changes.MAX_BROADCAST_IDS), "activity_id", "left_semi"))
     enriched = materialize(docs.enrich_creates(classified, parsed, athletes))
     after = changes.apply_events(stored, athletes, classified, enriched)
     return Applied(stored, athletes, after["activities"].select(*ACTIVITY_COLUMNS), after["athletes"], classified, enriched,
