@@ -1,9 +1,11 @@
 """Douglas-Peucker: the documented example and a brute-force recursive version."""
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from trailcover.functions import simplify
 from trailcover.functions.simplify import dp_keep_indices
 
 
@@ -43,3 +45,14 @@ def test_matches_recursive_version(points, tol):
     x = np.array([p[0] * 1e-5 for p in points])
     y = np.array([p[1] * 1e-5 for p in points])
     assert list(dp_keep_indices(x, y, tol)) == brute(list(x), list(y), tol)
+
+
+def test_lines_of_a_batch_do_not_mix(monkeypatch):
+    """Long, short, empty and missing lines, split together."""
+    monkeypatch.setattr(simplify, "POINTS_AT_ONCE", 50)
+    pick = np.random.default_rng(3)
+    lines = [None if n == 7 else pick.integers(-300, 300, (n, 2)) * 1e-5 for n in [*range(9), 60, 0, 130, 2, 7, 1]]
+    tracks = pa.array([None if t is None else [{"lon": x, "lat": y} for x, y in t] for t in lines],
+                      pa.list_(pa.struct([("lon", pa.float64()), ("lat", pa.float64())])))
+    kept = simplify._dp_indices_batch(tracks, pa.array([0.001] * len(lines))).to_pylist()
+    assert kept == [None if t is None else brute(t[:, 0], t[:, 1], 0.001) for t in lines]
