@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trailcover import schemas
 from trailcover.functions.frames import spread
 from trailcover.functions.tracks import explode_segments
-from trailcover.operators import changes, corridor, docs, relevance, routes
+from trailcover.operators import changes, corridor, docs, relevance, routes, sections
 
 # The JVM interprets methods of more bytes.
 COMPILED_BYTES = 8000
@@ -81,3 +81,35 @@ def test_geometry_is_compiled(spark, step):
         code = debug.codegenStringSeq(out._jdf.queryExecution().executedPlan())
         sizes = [code.apply(i)._3().maxMethodCodeSize() for i in range(code.size())]
     assert 0 < min(sizes) and max(sizes) <= COMPILED_BYTES
+
+
+def line(spark, columns, *rows):
+    """Tracks along the 50th parallel, from their longitudes."""
+    return spark.createDataFrame([(k, [(x, 50.0) for x in xs]) for k, *xs in rows], f"{columns}, track array<struct<lon: double, lat: double>>")
+
+
+def test_routes_are_broadcast_under_one_long_key(spark):
+    """Broadcast under text or several keys, a few rows take 64 MB."""
+    tracks = explode_segments(line(spark, "activity_id long", (1, 0.0, 0.001)), "track", ["activity_id"])
+    lines = routes.route_segments(line(spark, "id string", ("r", 0.0, 0.002)))
+    pairs = spark.createDataFrame([(1, "r")], "activity_id long, route_id string")
+    with settings(spark, spark_sql_adaptive_enabled="false"):
+        found = broadcasts(corridor.corridor_candidates(tracks, pairs, lines))
+    assert found and not [x for x in found if "string" in x.splitlines()[0] or x.splitlines()[0].count("input[") > 1]
+
+
+def test_stretch_inside_around_many_segments_is_one_row(spark):
+    tracks = explode_segments(line(spark, "activity_id long", (1, 0.001, 0.0011)), "track", ["activity_id"])
+    lines = routes.route_segments(line(spark, "id string", ("r", *(i / 5000 for i in range(11)))))
+    pairs = spark.createDataFrame([(1, "r")], "activity_id long, route_id string")
+    assert [(r.t0, r.t1) for r in corridor.corridor_candidates(tracks, pairs, lines).collect()] == [(0.0, 1.0)]
+
+
+def test_point_far_from_its_route_is_located_exactly(spark):
+    """The nearest segment is in no cell around the point, though a farther one is."""
+    way = [(0.0199, 50.0), (0.0199, 49.9), (-0.0002, 49.9), (-0.0002, 50.005)]
+    track = spark.createDataFrame([("r", way)], "id string, track array<struct<lon: double, lat: double>>")
+    point = spark.createDataFrame([("r", 0.0101, 50.005)], "route_id string, lon double, lat double")
+    for lon, segment in ((0.0105, 0), (0.0095, 2)):
+        found = sections.locate_points(point.withColumn("lon", F.lit(lon)), routes.route_segments(track), ["route_id"]).collect()
+        assert [r.seg_idx for r in found] == [segment]
