@@ -3,10 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from trailcover import schemas
 from trailcover.plans.coverage import CoverageRun
-from trailcover.plans.coverage_maps import coverage_maps, store_maps
+from trailcover.plans.coverage_maps import coverage_maps, store_maps, vertices_up_to
 
 
 def test_maps_make_up_the_route(spark, tmp_path):
@@ -32,3 +33,12 @@ def test_maps_make_up_the_route(spark, tmp_path):
 
     one = table.matching(spark.createDataFrame([(20,)], "athlete_id long")).collect()
     assert [r.athlete_id for r in one] == [20]
+
+
+def test_vertices_are_counted_up_to_any_fraction(spark):
+    fracs = [0.0, 0.1, 0.1, 0.4, 0.75, 1.0]
+    asked = [0.0, 0.05, 0.1, 0.4, 0.5, 0.75, 0.99, 1.0]
+    for n in range(1, len(fracs) + 1):
+        rows = spark.createDataFrame([([(f,) for f in fracs[:n]], a) for a in asked], "pts array<struct<frac double>>, asked double")
+        found = rows.select("asked", vertices_up_to(F.col("pts"), F.col("asked"))).collect()
+        assert dict(tuple(r) for r in found) == {a: sum(f <= a for f in fracs[:n]) for a in asked}

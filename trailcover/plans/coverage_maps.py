@@ -16,18 +16,27 @@ from trailcover.streaming.state import new_job_folder
 KEY = ["athlete_id", "route_id"]
 
 
-def route_line(points: Column, start: Column, end: Column) -> Column:
-    """[lon, lat] of the route between two fractions; ``points`` has lon, lat and frac of every vertex in order."""
-    def at(frac):
-        passed = F.size(F.filter(points, lambda p: p["frac"] <= frac))
+def vertices_up_to(points: Column, frac: Column) -> Column:
+    """How many vertices of a route lie at or before ``frac``, found by halving instead of reading all."""
+    reached = lambda n: (n <= F.size(points)) & (F.get(points, n - 1)["frac"] <= frac)
+    steps = F.transform(F.sequence(F.floor(F.log2(F.size(points))).cast("int"), F.lit(0), F.lit(-1)), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(reached(n + step), n + step).otherwise(n))
+
+
+def route_line(points: Column, start: Column, end: Column, before: Column, until: Column) -> Column:
+    """[lon, lat] of the route between two fractions; ``points`` has lon, lat and frac of every vertex in order.
+
+    ``before`` and ``until`` are ``vertices_up_to`` the two fractions.
+    """
+    def at(frac, passed):
         a, b = F.get(points, passed - 1), F.get(points, passed)
         share = F.coalesce((frac - a["frac"]) / (b["frac"] - a["frac"]), F.lit(0.0))
         between = lambda c: F.round(a[c] + share * (F.coalesce(b[c], a[c]) - a[c]), 5)
         return F.array(between("lon"), between("lat"))
 
-    inner = F.filter(points, lambda p: (p["frac"] > start) & (p["frac"] < end))
+    inner = F.filter(F.slice(points, before + 1, until - before), lambda p: p["frac"] < end)
     vertices = F.transform(inner, lambda p: F.array(F.round(p["lon"], 5), F.round(p["lat"], 5)))
-    return F.concat(F.array(at(start)), vertices, F.array(at(end)))
+    return F.concat(F.array(at(start, before)), vertices, F.array(at(end, until)))
 
 
 def coverage_maps(run: CoverageRun) -> DataFrame:
@@ -39,8 +48,10 @@ def coverage_maps(run: CoverageRun) -> DataFrame:
     stretch = [*KEY, "status", "start_frac", "end_frac", "length_m"]
     covered = run.merged.withColumns({"status": F.lit("covered"), "length_m": F.lit(0.0)}).select(*stretch)
     left = analytics.uncovered_stretches(run).withColumn("status", F.lit("open")).select(*stretch)
-    line = route_line(F.col("pts"), F.col("start_frac"), F.col("end_frac"))
-    lines = covered.unionByName(left).join(broadcast_if_small(run.route_tracks, 10_000), "route_id").select(*stretch, line.alias("line"))
+    points, start, end = (F.col(c) for c in ("pts", "start_frac", "end_frac"))
+    lines = covered.unionByName(left).join(broadcast_if_small(run.route_tracks, 10_000), "route_id").select(
+        *stretch, "pts", vertices_up_to(points, start).alias("before"), vertices_up_to(points, end).alias("until"))
+    lines = lines.select(*stretch, route_line(points, start, end, F.col("before"), F.col("until")).alias("line"))
     maps = lines.groupBy(*KEY, "status").agg(F.sort_array(F.collect_list(F.struct("start_frac", "line"))).alias("all"), F.sum("length_m").alias("open_m"))
     # Ground that a route passes twice counts once, so covered metres are not the sum over stretches.
     metres = F.when(F.col("status") == "open", F.col("open_m")).otherwise(F.coalesce("covered_length", F.lit(0.0)))
