@@ -41,3 +41,9 @@ def test_a_track_is_clipped_as_one_row(spark):
     assert [(r.s0, r.s1) for r in found.collect()] == [(0.0, 99.0)]
     # The only rows per segment are those of the route.
     assert "posexplode" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_track_meets_its_route_once(spark):
+    """However many parts of the route are near, the track is not copied for each."""
+    line = spark.createDataFrame([("r", [(i / 1000, 50.0) for i in range(300)])], f"id string, track {TRACK}")
+    assert [len(r.parts) > 1 for r in corridor.route_parts(routes.route_segments(line), 200.0).collect()] == [True]

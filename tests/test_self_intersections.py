@@ -3,9 +3,11 @@
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from trailcover.functions.clipping import track_meetings
 from trailcover.operators.corridor import cut_pieces, self_nodes
 
 
@@ -76,3 +78,16 @@ def test_dense_track_in_one_cell(spark):
     got = found(spark, [[p for row in rows for p in row], lap * 100])
     assert got[0] == [(0.0, 9999.0)]
     assert got[1] == [(float(i), i + 1.0) for i in range(len(lap))]
+
+
+def test_tracks_of_a_batch_do_not_meet_each_other():
+    """All tracks of a batch are searched together; each has only its own meetings, at its own positions."""
+    pick = np.random.default_rng(5)
+    sizes = [40, 1, 3, 200, 2, 90]
+    lines = [pick.integers(0, 12, (2, n)) / 1e4 for n in sizes]
+    of, nodes, gone_of, gone = track_meetings(*np.concatenate(lines, axis=1), np.repeat(np.arange(len(sizes)), sizes))
+    for k, line in enumerate(lines):
+        _, own, _, own_gone = track_meetings(*line, np.zeros(sizes[k], dtype=int))
+        assert np.array_equal(nodes[of == k], own)
+        assert sorted(map(tuple, gone[:, gone_of == k].T)) == sorted(map(tuple, own_gone.T))
+    assert len(nodes) > 100 and gone.shape[1] > 0
