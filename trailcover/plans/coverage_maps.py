@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailcover.functions.frames import SPREAD, materialize
 from trailcover.operators.grid import broadcast_if_small
 from trailcover.plans import analytics, jobs
 from trailcover.plans.coverage import CoverageRun
@@ -24,9 +25,9 @@ def vertices_up_to(points: Column, frac: Column) -> Column:
 
 
 def route_line(points: Column, start: Column, end: Column, before: Column, until: Column) -> Column:
-    """[lon, lat] of the route between two fractions; ``points`` has lon, lat and frac of every vertex in order.
+    """[lon, lat] of the route between two fractions.
 
-    ``before`` and ``until`` are ``vertices_up_to`` the two fractions.
+    ``points`` has lon, lat, frac and place, the rounded [lon, lat], of every vertex in order; ``before`` and ``until`` are ``vertices_up_to`` the two fractions.
     """
     def at(frac, passed):
         a, b = F.get(points, passed - 1), F.get(points, passed)
@@ -35,8 +36,7 @@ def route_line(points: Column, start: Column, end: Column, before: Column, until
         return F.array(between("lon"), between("lat"))
 
     inner = F.filter(F.slice(points, before + 1, until - before), lambda p: p["frac"] < end)
-    vertices = F.transform(inner, lambda p: F.array(F.round(p["lon"], 5), F.round(p["lat"], 5)))
-    return F.concat(F.array(at(start, before)), vertices, F.array(at(end, until)))
+    return F.concat(F.array(at(start, before)), F.transform(inner, lambda p: p["place"]), F.array(at(end, until)))
 
 
 def coverage_maps(run: CoverageRun) -> DataFrame:
@@ -48,16 +48,23 @@ def coverage_maps(run: CoverageRun) -> DataFrame:
     stretch = [*KEY, "status", "start_frac", "end_frac", "length_m"]
     covered = run.merged.withColumns({"status": F.lit("covered"), "length_m": F.lit(0.0)}).select(*stretch)
     left = analytics.uncovered_stretches(run).withColumn("status", F.lit("open")).select(*stretch)
-    points, start, end = (F.col(c) for c in ("pts", "start_frac", "end_frac"))
-    lines = covered.unionByName(left).join(broadcast_if_small(run.route_tracks, 10_000), "route_id").select(
-        *stretch, "pts", vertices_up_to(points, start).alias("before"), vertices_up_to(points, end).alias("until"))
-    lines = lines.select(*stretch, route_line(points, start, end, F.col("before"), F.col("until")).alias("line"))
-    maps = lines.groupBy(*KEY, "status").agg(F.sort_array(F.collect_list(F.struct("start_frac", "line"))).alias("all"), F.sum("length_m").alias("open_m"))
+    maps = covered.unionByName(left).groupBy(*KEY, "status").agg(
+        F.sort_array(F.collect_list(F.struct("start_frac", "end_frac"))).alias("all"), F.sum("length_m").alias("open_m"))
     # Ground that a route passes twice counts once, so covered metres are not the sum over stretches.
     metres = F.when(F.col("status") == "open", F.col("open_m")).otherwise(F.coalesce("covered_length", F.lit(0.0)))
-    geometry = F.to_json(F.struct(F.lit("MultiLineString").alias("type"), F.col("all.line").alias("coordinates")))
-    return maps.join(run.covered.select(*KEY, "covered_length"), KEY, "left").select(
-        *KEY, "status", F.size("all").alias("lines"), metres.alias("length_m"), geometry.alias("geometry"))
+    maps = maps.join(run.covered.select(*KEY, "covered_length"), KEY, "left").select(*KEY, "status", "all", metres.alias("length_m"))
+    # Lines are drawn last, as they are far larger than the fractions that they are drawn from.  So few
+    # bytes would be left to few tasks; they are dealt to all cores.
+    maps = maps.repartition(SPREAD * max(maps.sparkSession.sparkContext.defaultParallelism, 1), *KEY, "status")
+    place = lambda p: F.array(F.round(p["lon"], 5), F.round(p["lat"], 5)).alias("place")
+    points = F.transform("pts", lambda p: F.struct(p["lon"].alias("lon"), p["lat"].alias("lat"), p["frac"].alias("frac"), place(p)))
+    maps = maps.join(broadcast_if_small(materialize(run.route_tracks.select("route_id", points.alias("pts"))), 10_000), "route_id")
+    ends = F.transform("all", lambda s: F.struct(
+        s["start_frac"].alias("start"), s["end_frac"].alias("end"),
+        vertices_up_to(F.col("pts"), s["start_frac"]).alias("before"), vertices_up_to(F.col("pts"), s["end_frac"]).alias("until")))
+    lines = F.transform(ends, lambda s: route_line(F.col("pts"), s["start"], s["end"], s["before"], s["until"]))
+    geometry = F.to_json(F.struct(F.lit("MultiLineString").alias("type"), lines.alias("coordinates")))
+    return maps.select(*KEY, "status", F.size("all").alias("lines"), "length_m", geometry.alias("geometry"))
 
 
 def store_maps(maps: DataFrame, folder: str, partitions: int = PARTITIONS) -> PartitionedTable:
